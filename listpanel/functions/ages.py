@@ -49,9 +49,9 @@ def age_lenient(age: Column) -> Column:
     or ``'unknown'`` give null.
     """
     stripped = F.trim(F.regexp_replace(age, r"^([^+]*)\+", "$1"))
-    number = stripped.try_cast("double")
-    finite = number.isNotNull() & ~F.isnan(number)
-    return F.when(finite, number.try_cast("int"))
+    # The text is referenced once, so the pattern runs once per row; the
+    # second cast truncates toward zero and turns NaN or infinity into null.
+    return stripped.try_cast("double").try_cast("int")
 
 
 def band_of(age: Column, bands) -> Column:

@@ -215,14 +215,18 @@ def clean_population(population: DataFrame, since: int = POPULATION_SINCE) -> Da
 
 def population_by_band(population: DataFrame, since: int = POPULATION_SINCE) -> DataFrame:
     """Residents per area, year, cleaned sex and seven-band age; unbanded ages drop."""
-    clean = clean_population(population, since)
+    # Filter on the parsed age, not on the band label: a filter is pushed
+    # below the projection that parses the age, and the band label refers to
+    # the age fourteen times, so filtering on it would parse each age again
+    # for every reference.  Every age of 0 or more has a band (the top one is open).
+    clean = clean_population(population, since).where(F.col("Age") >= 0)
     banded = clean.select(
         F.col("Area_Code").alias("LSOA_CODE"),
         "YEAR",
         F.col("Sex").alias("SEX"),
         band_of(F.col("Age"), SEVEN_BANDS).alias("AGE_GROUP"),
         "Size",
-    ).where(F.col("AGE_GROUP").isNotNull())
+    )
     return banded.groupBy("LSOA_CODE", "YEAR", "SEX", "AGE_GROUP").agg(
         F.coalesce(F.sum("Size"), F.lit(0).cast("long")).alias("TOTAL_POP")
     )
