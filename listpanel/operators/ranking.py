@@ -21,6 +21,10 @@ from listpanel.session import pin
 
 _IDX_BITS = 33
 _MAX_BROADCAST_STATS = 2_000_000
+# Inputs with at most this many rows (counted first) are ranked with an
+# ordered window instead: exact, and cheaper than the distributed path's
+# sort sampling, checkpoint and offset table on small tables.
+LOCAL_LIMIT = 100_000
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -41,6 +45,7 @@ def rank_rows(
     size_col: str = "_n",
     cum_col: str = "_cum",
     total_col: str = "_wtotal",
+    local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """Add each row's 1-based position within its group, and the group size.
 
@@ -49,13 +54,42 @@ def rank_rows(
     columns whose distinct values are few (years, not entities).  With
     ``weight``, also add the running sum of that column in order and the
     group's total.  Rows where ``counted`` is false are neither ranked nor
-    counted and get nulls.
+    counted and get nulls.  Inputs of at most ``local_limit`` rows take the
+    ordered-window path; pass 0 to always take the distributed one.
     """
     gcols = list(group)
     work = df
     if counted is not None:
         work = work.withColumn("_counted", F.coalesce(counted, F.lit(False)))
         gcols = gcols + ["_counted"]
+    # The input is usually an aggregate; pin it once so the size check and
+    # the ranking read it instead of recomputing it.
+    work = pin(work)
+    if local_limit and work.count() <= local_limit:
+        out = _rank_small(work, order, gcols, weight, rank_col, size_col, cum_col, total_col)
+    else:
+        out = _rank_distributed(work, order, gcols, weight, rank_col, size_col, cum_col, total_col)
+    if counted is not None:
+        produced = [rank_col, size_col] + ([cum_col, total_col] if weight is not None else [])
+        out = out.select(
+            *[c for c in out.columns if c not in produced and c != "_counted"],
+            *[F.when(F.col("_counted"), F.col(c)).alias(c) for c in produced],
+        )
+    return out
+
+
+def _rank_small(work, order, gcols, weight, rank_col, size_col, cum_col, total_col):
+    ordered = Window.partitionBy(*gcols).orderBy(*order)
+    whole = Window.partitionBy(*gcols)
+    cols = {rank_col: F.row_number().over(ordered).cast("long"), size_col: F.count(F.lit(1)).over(whole)}
+    if weight is not None:
+        running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+        cols[cum_col] = F.sum(weight).over(running)
+        cols[total_col] = F.sum(weight).over(whole)
+    return work.withColumns(cols)
+
+
+def _rank_distributed(work, order, gcols, weight, rank_col, size_col, cum_col, total_col):
     keys = [F.col(g).asc_nulls_last() for g in gcols] + list(order)
     mask = (1 << _IDX_BITS) - 1
     s = pin(work.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id()))
@@ -97,14 +131,7 @@ def rank_rows(
             ).otherwise(F.col("_wbefore") + F.coalesce(F.sum(weight).over(running), F.lit(0.0))),
         )
     drop = ["_mid", "_part", "_idx", "_first", "_before", "_wbefore"]
-    out = out.drop(*[c for c in drop if c in out.columns])
-    if counted is not None:
-        produced = [rank_col, size_col] + ([cum_col, total_col] if weight is not None else [])
-        out = out.select(
-            *[c for c in out.columns if c not in produced and c != "_counted"],
-            *[F.when(F.col("_counted"), F.col(c)).alias(c) for c in produced],
-        )
-    return out
+    return out.drop(*[c for c in drop if c in out.columns])
 
 
 def ntile_of(rank: Column, n: Column, buckets: int) -> Column:
@@ -124,9 +151,10 @@ def ntile_rows(
     out_col: str,
     group: Sequence[str] = (),
     counted: Column | None = None,
+    local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """Equal-count buckets 1..``buckets`` in ``order``; the first ``N mod buckets`` are one larger."""
-    ranked = rank_rows(df, order, group=group, counted=counted)
+    ranked = rank_rows(df, order, group=group, counted=counted, local_limit=local_limit)
     return ranked.withColumn(out_col, ntile_of(F.col("_rank"), F.col("_n"), buckets)).drop("_rank", "_n")
 
 
@@ -145,6 +173,6 @@ def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     )
 
 
-def position_by(df: DataFrame, order: Sequence[Column], out_col: str = "position") -> DataFrame:
+def position_by(df: DataFrame, order: Sequence[Column], out_col: str = "position", local_limit: int = LOCAL_LIMIT) -> DataFrame:
     """Number rows from 1 in a total ``order`` (a report's display position)."""
-    return rank_rows(df, order, rank_col=out_col).drop("_n").withColumn(out_col, F.col(out_col).cast("int"))
+    return rank_rows(df, order, rank_col=out_col, local_limit=local_limit).drop("_n").withColumn(out_col, F.col(out_col).cast("int"))

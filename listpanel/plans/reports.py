@@ -257,3 +257,24 @@ def age_group_change(spark, tables_dir):
 
 def as_of(value):
     return as_date(value)
+
+
+def change_by_deprivation(panel: DataFrame, quintiles: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """List-size change by the practice deprivation quintile of the latest scored year.
+
+    The latest year is a scalar subquery over the score table; practices with
+    no score in that year are left out, as any missing segment is.
+    """
+    latest = quintiles.select(F.max("YEAR")).scalar()
+    q = quintiles.where((F.col("YEAR") == latest) & F.col("IMD_QUINTILE").isNotNull()).select(
+        F.col("PRACTICE_CODE").alias("_code"), "IMD_QUINTILE"
+    )
+    scored = panel.join(q, panel[ENTITY] == q["_code"], "inner").drop("_code")
+    t = trend(scored, "IMD_QUINTILE")
+    return change(t, "IMD_QUINTILE", start=start, end=end).orderBy("IMD_QUINTILE")
+
+
+def list_change_by_deprivation(spark, tables_dir):
+    from listpanel.plans.attribution import practice_deprivation_quintiles
+
+    return change_by_deprivation(_panel(spark, tables_dir), practice_deprivation_quintiles(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from listpanel.operators.ranking import equal_width_bin, ntile_of, ntile_rows, rank_rows
@@ -27,11 +28,15 @@ def make_rows(seed=7, n=500):
     return rows
 
 
-def test_rank_and_running_sum_match_brute_force(spark):
+PATHS = pytest.mark.parametrize("local_limit", [0, 100_000], ids=["distributed", "window"])
+
+
+@PATHS
+def test_rank_and_running_sum_match_brute_force(spark, local_limit):
     rows = make_rows()
     df = spark.createDataFrame(rows, "code string, year int, score double, w double").repartition(7)
     order = [F.col("score").desc_nulls_last(), F.col("code").asc()]
-    got = rank_rows(df, order, group=["year"], weight="w").collect()
+    got = rank_rows(df, order, group=["year"], weight="w", local_limit=local_limit).collect()
     by = {}
     for code, year, score, w in rows:
         by.setdefault(year, []).append((code, score, w))
@@ -49,10 +54,11 @@ def test_rank_and_running_sum_match_brute_force(spark):
         assert abs(r["_cum"] - cum) < 1e-9 and abs(r["_wtotal"] - total) < 1e-9
 
 
-def test_ntile_matches_spark_ntile_definition(spark):
+@PATHS
+def test_ntile_matches_spark_ntile_definition(spark, local_limit):
     for n, k in [(1, 5), (4, 5), (7, 3), (11, 5), (23, 10)]:
         df = spark.createDataFrame([(i,) for i in range(n)], "x int")
-        got = [r["b"] for r in ntile_rows(df, [F.col("x").asc()], k, "b").orderBy("x").collect()]
+        got = [r["b"] for r in ntile_rows(df, [F.col("x").asc()], k, "b", local_limit=local_limit).orderBy("x").collect()]
         assert got == brute_ntile(n, k)
     # closed form on its own, for many sizes
     pairs = [(r, n) for n in range(1, 61) for r in range(1, n + 1)]
@@ -63,9 +69,10 @@ def test_ntile_matches_spark_ntile_definition(spark):
             assert row["b"] == brute_ntile(row["n"], k)[row["r"] - 1]
 
 
-def test_ntile_skips_missing_values(spark):
+@PATHS
+def test_ntile_skips_missing_values(spark, local_limit):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,), (None,)], "x double")
-    out = ntile_rows(df, [F.col("x").asc()], 3, "b", counted=F.col("x").isNotNull())
+    out = ntile_rows(df, [F.col("x").asc()], 3, "b", counted=F.col("x").isNotNull(), local_limit=local_limit)
     got = sorted((r["x"] is None, r["x"], r["b"]) for r in out.collect())
     assert [g[2] for g in got] == [1, 1, 2, 3, None, None]
 
@@ -74,9 +81,10 @@ def test_rank_is_stable_under_repartition(spark):
     rows = make_rows(seed=3, n=300)
     base = spark.createDataFrame(rows, "code string, year int, score double, w double")
     order = [F.col("score").desc_nulls_last(), F.col("code").asc()]
-    a = {r["code"]: r["_rank"] for r in rank_rows(base.repartition(1), order).collect()}
-    b = {r["code"]: r["_rank"] for r in rank_rows(base.repartition(13, "code"), order).collect()}
-    assert a == b
+    a = {r["code"]: r["_rank"] for r in rank_rows(base.repartition(1), order, local_limit=0).collect()}
+    b = {r["code"]: r["_rank"] for r in rank_rows(base.repartition(13, "code"), order, local_limit=0).collect()}
+    c = {r["code"]: r["_rank"] for r in rank_rows(base.repartition(5), order).collect()}
+    assert a == b == c
 
 
 def test_equal_width_bins(spark):
