@@ -278,3 +278,29 @@ def list_change_by_deprivation(spark, tables_dir):
     from listpanel.plans.attribution import practice_deprivation_quintiles
 
     return change_by_deprivation(_panel(spark, tables_dir), practice_deprivation_quintiles(spark, tables_dir))
+
+
+def format_change_table(changes: DataFrame, by: str, start=DEFAULT_START, end=DEFAULT_END, decimals: int = 1) -> DataFrame:
+    """Presentation form of a change table: every value as text, month-named columns.
+
+    Counts get thousands separators and the fraction becomes a percentage
+    rounded half to even; missing values stay missing.  Extra columns such
+    as ``position`` pass through so the display order is kept.
+    """
+    from listpanel.functions.text import format_comma, format_percent
+
+    s_name = as_date(start).strftime("%b %Y")
+    e_name = as_date(end).strftime("%b %Y")
+    extra = [c for c in changes.columns if c not in (by, "start_value", "end_value", "number_change", "pct_change")]
+    return changes.select(
+        F.col(by),
+        format_comma(F.col("start_value")).alias(s_name),
+        format_comma(F.col("end_value")).alias(e_name),
+        format_comma(F.col("number_change")).alias("Number change"),
+        format_percent(F.col("pct_change"), decimals).alias("% change"),
+        *extra,
+    )
+
+
+def region_change_table(spark, tables_dir):
+    return format_change_table(region_change(spark, tables_dir), "Region")

@@ -165,3 +165,27 @@ def test_catchment_shares_sum_to_one(spark):
     assert len(out) == 3
     assert sum(r.pc for r in out) == pytest.approx(1.0)
     assert {r.total_pat_in_practice for r in out} == {5}
+
+
+def test_format_change_table(spark):
+    from listpanel.plans.reports import format_change_table
+
+    rows = [("North", 12000, 10800, -1200, -0.1, 2), ("South", None, 50, None, None, 1), ("East", 0, 10, 10, None, 3)]
+    df = spark.createDataFrame(rows, "Region string, start_value bigint, end_value bigint, number_change bigint, pct_change double, position int")
+    out = format_change_table(df, "Region")
+    assert out.columns == ["Region", "Oct 2025", "Jun 2026", "Number change", "% change", "position"]
+    got = {r.Region: tuple(r)[1:] for r in out.collect()}
+    assert got == {"North": ("12,000", "10,800", "-1,200", "-10.0%", 2), "South": (None, "50", None, None, 1),
+                   "East": ("0", "10", "10", None, 3)}
+
+
+def test_publish_report_writes_every_table(spark):
+    import tempfile
+
+    from listpanel.plans.publish import publish_report
+    from tests.conftest import tables_dir
+
+    out = publish_report(spark, tables_dir("sf0.001"), tempfile.mkdtemp(prefix="listpanel-report-"))
+    counts = {r.table: r.rows for r in out.collect()}
+    assert {"panel", "region_change", "payment_decile_trend", "age_group_change", "month_on_month"} <= set(counts)
+    assert counts["age_group_change"] == 10 and all(v > 0 for v in counts.values())
