@@ -304,3 +304,19 @@ def format_change_table(changes: DataFrame, by: str, start=DEFAULT_START, end=DE
 
 def region_change_table(spark, tables_dir):
     return format_change_table(region_change(spark, tables_dir), "Region")
+
+
+def practice_relative_change(panel: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per-practice change with its fraction and baseline size band, largest relative fall first.
+
+    Practices seen at only one date stay, with null change; they sort last.
+    """
+    from listpanel.functions.bands import size_band
+
+    ch = two_period_change(panel, ENTITY, "Period", "Total_Size", start, end)
+    ch = ch.withColumn("Size_Band", F.when(F.col("start_value").isNotNull(), size_band(F.col("start_value"))))
+    return position_by(ch, [F.col("pct_change").asc_nulls_last(), F.col(ENTITY).asc()])
+
+
+def practice_pct_change(spark, tables_dir):
+    return practice_relative_change(_panel(spark, tables_dir))

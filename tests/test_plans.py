@@ -189,3 +189,20 @@ def test_publish_report_writes_every_table(spark):
     counts = {r.table: r.rows for r in out.collect()}
     assert {"panel", "region_change", "payment_decile_trend", "age_group_change", "month_on_month"} <= set(counts)
     assert counts["age_group_change"] == 10 and all(v > 0 for v in counts.values())
+
+
+def test_approx_decile_bounds_within_error(spark):
+    import random
+
+    rnd = random.Random(11)
+    values = [round(rnd.uniform(80, 300), 2) for _ in range(5000)] + [150.0] * 2000 + [None] * 50
+    df = spark.createDataFrame([(v,) for v in values], "Payment double")
+    cuts = [r.cut_value for r in P.approx_decile_bounds(df).orderBy("k").collect()]
+    present = sorted(v for v in values if v is not None)
+    n = len(present)
+    assert len(cuts) == 9 and cuts == sorted(cuts)
+    for k, c in enumerate(cuts, 1):
+        below = sum(1 for v in present if v < c)
+        at_or_below = sum(1 for v in present if v <= c)
+        assert below <= k * n / 10 + 0.01 * n
+        assert at_or_below >= k * n / 10 - 0.01 * n
