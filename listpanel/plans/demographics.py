@@ -13,8 +13,6 @@ on monthly data they measure patient-months rather than patients.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,11 +95,6 @@ def period_stats(
     return counts.select(*keys, "Total_Size", *shares)
 
 
-def sorted_stats(stats: DataFrame) -> DataFrame:
-    """Period tables in display order: practice, then period."""
-    keys = [ENTITY, "Period"] if ENTITY in stats.columns else ["Period"]
-    return stats.orderBy(*keys)
-
 
 def _patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "patient_list")
@@ -243,8 +236,3 @@ def population_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def population_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return population_by_band(read_table(spark, tables_dir, "area_population"))
 
-
-def financial_year_bounds(label: str) -> tuple[dt.date, dt.date]:
-    """First and last day of an April-to-March year such as ``2023/24``."""
-    start = int(label.split("/")[0])
-    return dt.date(start, 4, 1), dt.date(start + 1, 3, 31)

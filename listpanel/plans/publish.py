@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listpanel.functions.periods import as_date
 from listpanel.plans import reports as R
 from listpanel.plans.demographics import NATIONAL_START, period_stats
 from listpanel.session import work_path
@@ -64,7 +65,7 @@ def publish_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     write_table(overall, overall_path)
     overall = spark.read.parquet(overall_path)
     tables["month_on_month"] = R.month_on_month_change(overall)
-    tables["gender_trend"] = R.gender_series(overall).where(F.col("Period") >= F.lit(R.as_of("2025-10-01")))
+    tables["gender_trend"] = R.gender_series(overall).where(F.col("Period") >= F.lit(as_date(R.PANEL_START)))
     tables["gender_change"] = R.change(R.gender_series(overall), "Gender", value="Count")
     tables["age_group_trend"] = R.age_series(overall)
     tables["age_group_change"] = R.change(R.age_series(overall), "Age_Group", value="Count")

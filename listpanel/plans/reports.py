@@ -255,9 +255,6 @@ def age_group_change(spark, tables_dir):
     return ch.withColumn("position", order)
 
 
-def as_of(value):
-    return as_date(value)
-
 
 def change_by_deprivation(panel: DataFrame, quintiles: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """List-size change by the practice deprivation quintile of the latest scored year.

@@ -5,7 +5,6 @@ carry extra columns; they pass through untouched.
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -112,5 +111,3 @@ TABLES = {
     "care_providers": CARE_PROVIDERS,
 }
 
-QUARANTINE_REASON = StructField("reason", StringType(), False)
-FLAG = BooleanType()

@@ -11,7 +11,6 @@ from listpanel.plans import panel as P
 from listpanel.plans import registry as G
 from listpanel.plans.demographics import period_stats
 from listpanel.sources.schemas import CARE_LOCATIONS, CARE_PROVIDERS, PATIENT_LIST
-from tests.conftest import assert_same_rows
 
 D = dt.date
 
