@@ -46,6 +46,7 @@ def rank_rows(
     cum_col: str = "_cum",
     total_col: str = "_wtotal",
     local_limit: int = LOCAL_LIMIT,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add each row's 1-based position within its group, and the group size.
 
@@ -55,7 +56,9 @@ def rank_rows(
     ``weight``, also add the running sum of that column in order and the
     group's total.  Rows where ``counted`` is false are neither ranked nor
     counted and get nulls.  Inputs of at most ``local_limit`` rows take the
-    ordered-window path; pass 0 to always take the distributed one.
+    ordered-window path; pass 0 to always take the distributed one.  Pass
+    ``materialized=True`` when ``df`` is read straight from a written table,
+    so it is not checkpointed again before the size check.
     """
     gcols = list(group)
     work = df
@@ -64,7 +67,8 @@ def rank_rows(
         gcols = gcols + ["_counted"]
     # The input is usually an aggregate; pin it once so the size check and
     # the ranking read it instead of recomputing it.
-    work = pin(work)
+    if not materialized:
+        work = pin(work)
     if local_limit and work.count() <= local_limit:
         out = _rank_small(work, order, gcols, weight, rank_col, size_col, cum_col, total_col)
     else:

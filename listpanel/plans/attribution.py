@@ -11,7 +11,8 @@
 5. Practice score: the mean area score weighted by share times resident
    population.  Both sides are reduced before the join (shares to
    practice-area-year, population to area-year), which gives the same sums
-   as joining every band-and-sex row, without the fan-out.
+   as joining every band-and-sex row, without the fan-out.  The practice
+   scores are written as a table, and every ranking reads that table.
 6. Ranking per year: running population proportion, equal-width deciles of
    it, and equal-count quintiles of practices.
 """
@@ -27,6 +28,8 @@ from listpanel.functions.bands import decile_to_quintile
 from listpanel.operators.ranking import equal_width_bin, ntile_of, ntile_rows, rank_rows
 from listpanel.plans.demographics import population_by_band
 from listpanel.functions.periods import in_year, year_from
+from listpanel.session import work_path
+from listpanel.sources.sinks import write_table
 from listpanel.sources.tables import read_table
 
 SCORE_EDITION = 2019
@@ -56,8 +59,8 @@ def crosswalk_weights(crosswalk: DataFrame) -> DataFrame:
     return joined.select(*crosswalk.columns, weight.alias("WEIGHT"))
 
 
-def rebase_scores(scores: DataFrame, weights: DataFrame) -> DataFrame:
-    """2011-area scores summed onto 2021 areas by weight, with quintiles re-ranked."""
+def rebased_sums(scores: DataFrame, weights: DataFrame) -> DataFrame:
+    """2011-area scores summed onto 2021 areas by weight (an unscored source adds 0)."""
     s = scores.select(F.col("LSOA_CODE").alias("_src"), "IMD_SCORE", "IMD_HEALTH")
     j = weights.join(s, weights["LSOA11CD"] == s["_src"], "left")
     zero = F.lit(0.0)
@@ -65,18 +68,26 @@ def rebase_scores(scores: DataFrame, weights: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("IMD_SCORE") * F.col("WEIGHT")), zero).alias("IMD_SCORE"),
         F.coalesce(F.sum(F.col("IMD_HEALTH") * F.col("WEIGHT")), zero).alias("IMD_HEALTH"),
     )
+    return moved.withColumn("LSOA_DATE", F.lit(2021))
+
+
+def rebase_scores(scores: DataFrame, weights: DataFrame) -> DataFrame:
+    """2011-area scores summed onto 2021 areas by weight, with quintiles re-ranked."""
     ranked = ntile_rows(
-        moved,
+        rebased_sums(scores, weights),
         [F.round("IMD_SCORE", SCORE_DIGITS).desc_nulls_last(), F.col("LSOA_CODE").asc()],
         5,
         "IMD_QUINTILE",
     )
-    return ranked.select("LSOA_CODE", "IMD_SCORE", "IMD_HEALTH", "IMD_QUINTILE", F.lit(2021).alias("LSOA_DATE"))
+    return ranked.select("LSOA_CODE", "IMD_SCORE", "IMD_HEALTH", "IMD_QUINTILE", "LSOA_DATE")
+
+
+def _weights(spark, tables_dir):
+    return crosswalk_weights(read_table(spark, tables_dir, "area_crosswalk"))
 
 
 def _rebased(spark, tables_dir):
-    scores = area_scores(read_table(spark, tables_dir, "area_deprivation"))
-    return rebase_scores(scores, crosswalk_weights(read_table(spark, tables_dir, "area_crosswalk")))
+    return rebase_scores(area_scores(read_table(spark, tables_dir, "area_deprivation")), _weights(spark, tables_dir))
 
 
 def area_deprivation_2019(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +111,7 @@ def all_vintages(scores_2011: DataFrame, rebased_2021: DataFrame) -> DataFrame:
 
 def deprivation_all_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = area_scores(read_table(spark, tables_dir, "area_deprivation"))
-    return all_vintages(scores, rebase_scores(scores, crosswalk_weights(read_table(spark, tables_dir, "area_crosswalk"))))
+    return all_vintages(scores, rebase_scores(scores, _weights(spark, tables_dir)))
 
 
 def shares_of(catchment: DataFrame, since: int = SHARES_SINCE, month: int = SHARES_MONTH) -> DataFrame:
@@ -163,23 +174,43 @@ def attribute_scores(shares: DataFrame, rebased: DataFrame, population_bands: Da
 
 
 def _practice_scores(spark, tables_dir):
+    # Attribution uses only the rebased scores, not their area quintiles.
+    rebased = rebased_sums(area_scores(read_table(spark, tables_dir, "area_deprivation")), _weights(spark, tables_dir))
     shares = shares_of(read_table(spark, tables_dir, "practice_catchment"))
     bands = population_by_band(read_table(spark, tables_dir, "area_population"))
-    return attribute_scores(shares, _rebased(spark, tables_dir), bands)
+    return attribute_scores(shares, rebased, bands)
 
 
 def practice_deprivation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _practice_scores(spark, tables_dir)
 
 
-def rank_by_score(scores: DataFrame, with_deciles: bool = False) -> DataFrame:
+def practice_score_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The practice scores, written as a table partitioned by ``YEAR`` and read back.
+
+    Rankings and counts start from this table: the attribution joins run
+    once, a lost executor re-reads written files instead of redoing them, and
+    later readers of one year prune the others.
+    """
+    scores = _practice_scores(spark, tables_dir)
+    path = work_path(spark, "practice_scores")
+    write_table(scores, path, partition_by=["YEAR"])
+    table = spark.read.parquet(path)
+    return table.select(*[F.col(c).cast(scores.schema[c].dataType).alias(c) for c in scores.columns])
+
+
+def rank_by_score(scores: DataFrame, with_deciles: bool = False, materialized: bool = False) -> DataFrame:
     """Per year, most deprived first: running weight, its proportion, decile and quintile.
 
     The quintile cuts practices (not people) into five equal-count groups in
-    order of the running proportion; rows with no proportion get none.
+    order of the running proportion; rows with no proportion get none.  Pass
+    ``materialized=True`` when ``scores`` is read from a written table.
     """
     order = [F.round("IMD_SCORE", SCORE_DIGITS).desc_nulls_last(), F.col("PRACTICE_CODE").asc()]
-    ranked = rank_rows(scores, order, group=["YEAR"], weight="total_weighted_pop", cum_col="CUM_POP", total_col="_wt")
+    ranked = rank_rows(
+        scores, order, group=["YEAR"], weight="total_weighted_pop", cum_col="CUM_POP", total_col="_wt",
+        materialized=materialized,
+    )
     # One row per year: the largest running sum and the observed proportion range.
     top = ranked.groupBy(F.col("YEAR").alias("_yr")).agg(F.max("CUM_POP").alias("_max_cum"))
     ranked = ranked.join(F.broadcast(top), ranked["YEAR"].eqNullSafe(top["_yr"]), "left").drop("_yr")
@@ -198,12 +229,12 @@ def rank_by_score(scores: DataFrame, with_deciles: bool = False) -> DataFrame:
 
 
 def practice_deprivation_quintiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ranked = rank_by_score(_practice_scores(spark, tables_dir))
+    ranked = rank_by_score(practice_score_table(spark, tables_dir), materialized=True)
     return ranked.select("YEAR", "PRACTICE_CODE", "IMD_SCORE", "IMD_QUINTILE", "total_weighted_pop", "total_pat_in_practice")
 
 
 def practice_deprivation_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ranked = rank_by_score(_practice_scores(spark, tables_dir), with_deciles=True)
+    ranked = rank_by_score(practice_score_table(spark, tables_dir), with_deciles=True, materialized=True)
     return ranked.select("YEAR", "PRACTICE_CODE", "IMD_SCORE", "CUM_POP", "PROP", "IMD_DECILE")
 
 

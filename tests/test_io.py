@@ -113,3 +113,29 @@ def test_jdbc_scan_checks_its_options(spark):
         jdbc_scan(spark, "jdbc:none", table="t", query="select 1")
     with pytest.raises(ValueError):
         jdbc_scan(spark, "jdbc:none", table="t", partition_column="id")
+
+
+def _local(path):
+    return "/" + path.removeprefix("file:").lstrip("/")
+
+
+def _written_under(df, folder, partition):
+    files = df.inputFiles()
+    assert files, "the job returned no written files"
+    assert all(_local(f).startswith(_local(folder)) for f in files)
+    assert all(f"/{partition}=" in f for f in files)
+
+
+def test_practice_stats_and_scores_are_written_tables(spark):
+    from listpanel.plans import attribution, demographics
+    from tests.conftest import tables_dir
+
+    folder = spark.sparkContext.getCheckpointDir()
+    sf = tables_dir("sf0.001")
+    stats = demographics.practice_monthly_stats(spark, sf)
+    _written_under(stats, folder, "Period")
+    scores = attribution.practice_score_table(spark, sf)
+    _written_under(scores, folder, "YEAR")
+    fresh = attribution.practice_deprivation(spark, sf)
+    assert [(f.name, f.dataType) for f in scores.schema] == [(f.name, f.dataType) for f in fresh.schema]
+    assert_same_rows(scores.collect(), attribution.practice_deprivation(spark, sf).collect())
