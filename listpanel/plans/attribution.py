@@ -10,7 +10,7 @@
    yearly total.
 5. Practice score: the mean area score weighted by share times resident
    population.  Both sides are reduced before the join (shares to
-   practice-area-year, population to area-year), which gives the same sums
+   practice-area-year in one scan, population to area-year), which gives the same sums
    as joining every band-and-sex row, without the fan-out.  The practice
    scores are written as a table, and every ranking reads that table.
 6. Ranking per year: running population proportion, equal-width deciles of
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listpanel.functions.bands import decile_to_quintile
@@ -146,11 +146,41 @@ def catchment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shares_of(read_table(spark, tables_dir, "practice_catchment"))
 
 
+def area_shares(catchment: DataFrame, since: int = SHARES_SINCE, month: int = SHARES_MONTH) -> DataFrame:
+    """Per practice, year and home area: the area's share ``pc`` of the practice-year total.
+
+    The same shares as ``shares_of`` summed over the rows of each area, from
+    one scan: rows are reduced to practice-area-year with a partial
+    aggregation first, and the yearly total is a window over that reduced
+    table.  A practice has at most one reduced row per area, so a window
+    group is bounded by the number of areas however many rows it holds.
+    """
+    d = F.col("Effective_Snapshot_Date")
+    rows = catchment.where(year_from(d, since) & (F.month(d) == month))
+    pair = rows.groupBy(
+        F.year(d).alias("YEAR"), F.col("GP_Practice_Code").alias("PRACTICE_CODE"), F.col("LSOA_Code").alias("LSOA_CODE")
+    ).agg(F.sum("Size").alias("GP_POP"))
+    total = F.coalesce(F.sum("GP_POP").over(Window.partitionBy("YEAR", "PRACTICE_CODE")), F.lit(0).cast("long"))
+    pair = pair.withColumn("total_pat_in_practice", total)
+    return pair.select(
+        "YEAR",
+        "PRACTICE_CODE",
+        "LSOA_CODE",
+        "total_pat_in_practice",
+        F.try_divide(F.col("GP_POP").cast("double"), F.col("total_pat_in_practice").cast("double")).alias("pc"),
+    )
+
+
 def attribute_scores(shares: DataFrame, rebased: DataFrame, population_bands: DataFrame) -> DataFrame:
-    """Per practice and year, the area score weighted by share times residents."""
-    pair = shares.groupBy("YEAR", "PRACTICE_CODE", "LSOA_CODE").agg(F.sum("pc").alias("_pc"))
-    patients = shares.groupBy(F.col("YEAR").alias("_y"), F.col("PRACTICE_CODE").alias("_p")).agg(
-        F.max("total_pat_in_practice").alias("total_pat_in_practice")
+    """Per practice and year, the area score weighted by share times residents.
+
+    ``shares`` holds ``YEAR, PRACTICE_CODE, LSOA_CODE, pc, total_pat_in_practice``
+    per catchment row (``shares_of``) or per practice-area-year (``area_shares``).
+    """
+    # The patient total is constant per practice-year, so it rides through the
+    # joins as a max; every practice in the result kept at least one area.
+    pair = shares.groupBy("YEAR", "PRACTICE_CODE", "LSOA_CODE").agg(
+        F.sum("pc").alias("_pc"), F.max("total_pat_in_practice").alias("_patients")
     )
     residents = population_bands.groupBy(F.col("LSOA_CODE").alias("_a"), F.col("YEAR").alias("_ay")).agg(
         F.sum("TOTAL_POP").alias("_pop")
@@ -162,8 +192,8 @@ def attribute_scores(shares: DataFrame, rebased: DataFrame, population_bands: Da
     per = j.groupBy("YEAR", "PRACTICE_CODE").agg(
         F.coalesce(F.sum(w * F.col("IMD_SCORE")), F.lit(0.0)).alias("_num"),
         F.coalesce(F.sum(w), F.lit(0.0)).alias("total_weighted_pop"),
+        F.max("_patients").alias("total_pat_in_practice"),
     )
-    per = per.join(patients, (per["YEAR"] == patients["_y"]) & (per["PRACTICE_CODE"] == patients["_p"]), "left")
     return per.select(
         "YEAR",
         "PRACTICE_CODE",
@@ -176,7 +206,7 @@ def attribute_scores(shares: DataFrame, rebased: DataFrame, population_bands: Da
 def _practice_scores(spark, tables_dir):
     # Attribution uses only the rebased scores, not their area quintiles.
     rebased = rebased_sums(area_scores(read_table(spark, tables_dir, "area_deprivation")), _weights(spark, tables_dir))
-    shares = shares_of(read_table(spark, tables_dir, "practice_catchment"))
+    shares = area_shares(read_table(spark, tables_dir, "practice_catchment"))
     bands = population_by_band(read_table(spark, tables_dir, "area_population"))
     return attribute_scores(shares, rebased, bands)
 

@@ -166,6 +166,28 @@ def test_catchment_shares_sum_to_one(spark):
     assert {r.total_pat_in_practice for r in out} == {5}
 
 
+def test_area_shares_equal_row_shares_summed_per_area(spark):
+    from listpanel.sources.schemas import PRACTICE_CATCHMENT
+
+    t = dt.datetime(2021, 1, 1)
+    rows = [("Z9", "E1", "Male", D(2020, 10, 1), 3, t), ("Z9", "E1", "Female", D(2020, 10, 1), 2, t),
+            ("Z9", "E2", "Female", D(2020, 10, 1), 1, t), ("Z9", "E2", "Female", D(2020, 10, 1), 1, t),  # repeated row
+            ("Z9", "E1", "Male", D(2021, 10, 1), 4, t), ("Y1", "E1", "Male", D(2020, 10, 1), 0, t),  # a practice of 0
+            ("Z9", "E1", "Male", D(2020, 4, 1), 100, t), ("Z9", "E3", "Male", D(2016, 10, 1), 7, t)]
+    catchment = spark.createDataFrame(rows, PRACTICE_CATCHMENT)
+    by_row = A.shares_of(catchment).groupBy("YEAR", "PRACTICE_CODE", "LSOA_CODE").agg(
+        F.sum("pc").alias("pc"), F.max("total_pat_in_practice").alias("total_pat_in_practice")
+    )
+    got = {(r.YEAR, r.PRACTICE_CODE, r.LSOA_CODE): (r.pc, r.total_pat_in_practice) for r in A.area_shares(catchment).collect()}
+    want = {(r.YEAR, r.PRACTICE_CODE, r.LSOA_CODE): (r.pc, r.total_pat_in_practice) for r in by_row.collect()}
+    assert got.keys() == want.keys() == {(2020, "Z9", "E1"), (2020, "Z9", "E2"), (2021, "Z9", "E1"), (2020, "Y1", "E1")}
+    for k, (pc, total) in want.items():
+        assert got[k][1] == total
+        assert (got[k][0] is None and pc is None) or got[k][0] == pytest.approx(pc)
+    assert got[(2020, "Z9", "E1")] == (pytest.approx(5 / 7), 7)
+    assert got[(2020, "Y1", "E1")] == (None, 0)
+
+
 def test_format_change_table(spark):
     from listpanel.plans.reports import format_change_table
 
