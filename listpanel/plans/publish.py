@@ -68,7 +68,13 @@ def publish_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     tables["gender_trend"] = R.gender_series(overall).where(F.col("Period") >= F.lit(as_date(R.PANEL_START)))
     tables["gender_change"] = R.change(R.gender_series(overall), "Gender", value="Count")
     tables["age_group_trend"] = R.age_series(overall)
-    tables["age_group_change"] = R.change(R.age_series(overall), "Age_Group", value="Count")
+    age_change = R.change(R.age_series(overall), "Age_Group", value="Count")
+    tables["age_group_change"] = age_change.withColumn("position", R.age_order(F.col("Age_Group")))
+    # The report's displayed tables: every change table and the national series as text.
+    labels = {**{f"{n}_change": s for s, n in names.items()}, "gender_change": "Gender", "age_group_change": "Age_Group"}
+    for name, segment in labels.items():
+        tables[f"{name}_table"] = R.format_change_table(tables[name], segment)
+    tables["month_on_month_table"] = R.format_month_on_month(tables["month_on_month"])
     counts = [spark.read.parquet(panel_path).groupBy().count().select(F.lit("panel").alias("table"), "count"),
               overall.groupBy().count().select(F.lit("overall_monthly_stats").alias("table"), "count")]
     for name, df in tables.items():

@@ -8,7 +8,7 @@ they are not like-for-like and need not add up to the national total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listpanel.functions.ages import DECADE_BANDS
@@ -239,10 +239,14 @@ def gender_change(spark, tables_dir):
     return change(gender_series(national_series(_patients(spark, tables_dir))), "Gender", value="Count")
 
 
+def age_order(group: Column) -> Column:
+    """Position of a ten-year band in age order (1 for ``Age_0_9``); unlisted names get 0."""
+    return F.array_position(F.array(*[F.lit(a) for a in AGE_GROUPS]), group).cast("int")
+
+
 def age_series(overall: DataFrame) -> DataFrame:
     long = long_measures(overall, AGE_GROUPS, "Age_Group")
-    order = F.array_position(F.array(*[F.lit(a) for a in AGE_GROUPS]), F.col("Age_Group")).cast("int")
-    return long.select("Period", "Age_Group", order.alias("age_order"), "Count")
+    return long.select("Period", "Age_Group", age_order(F.col("Age_Group")).alias("age_order"), "Count")
 
 
 def age_group_trend(spark, tables_dir):
@@ -251,8 +255,7 @@ def age_group_trend(spark, tables_dir):
 
 def age_group_change(spark, tables_dir):
     ch = change(age_series(national_series(_patients(spark, tables_dir))), "Age_Group", value="Count")
-    order = F.array_position(F.array(*[F.lit(a) for a in AGE_GROUPS]), F.col("Age_Group")).cast("int")
-    return ch.withColumn("position", order)
+    return ch.withColumn("position", age_order(F.col("Age_Group")))
 
 
 
@@ -299,10 +302,64 @@ def format_change_table(changes: DataFrame, by: str, start=DEFAULT_START, end=DE
     )
 
 
+def size_band_change_table(spark, tables_dir):
+    return format_change_table(size_band_change(spark, tables_dir), "Size_Band")
+
+
+def contract_change_table(spark, tables_dir):
+    return format_change_table(contract_change(spark, tables_dir), "Contract_Type")
+
+
+def dispensing_change_table(spark, tables_dir):
+    return format_change_table(dispensing_change(spark, tables_dir), "Dispensing_Practice")
+
+
+def rurality_change_table(spark, tables_dir):
+    return format_change_table(rurality_change(spark, tables_dir), "Practice_Rurality")
+
+
 def region_change_table(spark, tables_dir):
     return format_change_table(region_change(spark, tables_dir), "Region")
 
 
+def board_change_table(spark, tables_dir):
+    return format_change_table(board_change(spark, tables_dir), "ICB_Name")
+
+
+def payment_decile_change_table(spark, tables_dir):
+    return format_change_table(payment_decile_change(spark, tables_dir), "Decile_Label")
+
+
+def gender_change_table(spark, tables_dir):
+    return format_change_table(gender_change(spark, tables_dir), "Gender")
+
+
+def age_group_change_table(spark, tables_dir):
+    return format_change_table(age_group_change(spark, tables_dir), "Age_Group")
+
+
+def format_month_on_month(changes: DataFrame, decimals: int = 2) -> DataFrame:
+    """Presentation form of the month-on-month series, one row per month.
+
+    ``Period`` stays a date so the table sorts by month; the other columns
+    are text: the month name, counts with thousands separators, and the
+    change as a percentage to ``decimals`` places (null for the first month).
+    """
+    from listpanel.functions.text import format_comma, format_percent
+
+    return changes.select(
+        "Period",
+        F.col("Month_Label").alias("Month"),
+        format_comma(F.col("Total_Size")).alias("Total list size"),
+        format_comma(F.col("number_change")).alias("Number change"),
+        format_percent(F.col("pct_change"), decimals).alias("% change"),
+    )
+
+
+def month_on_month_table(spark, tables_dir):
+    return format_month_on_month(month_on_month(spark, tables_dir))
+
+
 def practice_relative_change(panel: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per-practice change with its fraction and baseline size band, largest relative fall first.
 

@@ -209,6 +209,8 @@ def test_publish_report_writes_every_table(spark):
     out = publish_report(spark, tables_dir("sf0.001"), tempfile.mkdtemp(prefix="listpanel-report-"))
     counts = {r.table: r.rows for r in out.collect()}
     assert {"panel", "region_change", "payment_decile_trend", "age_group_change", "month_on_month"} <= set(counts)
+    assert {"region_change_table", "board_change_table", "age_group_change_table", "month_on_month_table"} <= set(counts)
+    assert counts["age_group_change_table"] == 10 and counts["month_on_month_table"] == counts["month_on_month"]
     assert counts["age_group_change"] == 10 and all(v > 0 for v in counts.values())
 
 
@@ -227,3 +229,53 @@ def test_approx_decile_bounds_within_error(spark):
         at_or_below = sum(1 for v in present if v <= c)
         assert below <= k * n / 10 + 0.01 * n
         assert at_or_below >= k * n / 10 - 0.01 * n
+
+
+def _text_count(v):
+    return None if v is None else f"{v:,}"
+
+
+def _text_percent(fraction, decimals):
+    if fraction is None:
+        return None
+    return f"{round(fraction * 10 ** (decimals + 2)) / 10 ** decimals + 0.0:.{decimals}f}%"
+
+
+@pytest.mark.parametrize(
+    "name,segment",
+    [("size_band_change_table", "Size_Band"), ("contract_change_table", "Contract_Type"),
+     ("dispensing_change_table", "Dispensing_Practice"), ("rurality_change_table", "Practice_Rurality"),
+     ("region_change_table", "Region"), ("board_change_table", "ICB_Name"),
+     ("payment_decile_change_table", "Decile_Label"), ("gender_change_table", "Gender"),
+     ("age_group_change_table", "Age_Group")],
+)
+def test_change_tables_are_their_numbers_as_text(spark, name, segment):
+    from listpanel.plans import reports as R
+    from tests.conftest import tables_dir
+
+    sf = tables_dir("sf0.001")
+    numbers = {r[segment]: r for r in getattr(R, name.removesuffix("_table"))(spark, sf).collect()}
+    text = getattr(R, name)(spark, sf).collect()
+    assert len(text) == len(numbers) > 0
+    for r in text:
+        n = numbers[r[segment]]
+        want = (_text_count(n.start_value), _text_count(n.end_value), _text_count(n.number_change), _text_percent(n.pct_change, 1))
+        assert (r["Oct 2025"], r["Jun 2026"], r["Number change"], r["% change"]) == want
+        assert ("position" in n) == ("position" in r) and (r["position"] == n["position"] if "position" in r else True)
+
+
+def test_month_on_month_table_is_the_series_as_text(spark):
+    from listpanel.plans import reports as R
+    from tests.conftest import tables_dir
+
+    sf = tables_dir("sf0.001")
+    numbers = {r.Period: r for r in R.month_on_month(spark, sf).collect()}
+    text = R.month_on_month_table(spark, sf).collect()
+    assert len(text) == len(numbers) > 1
+    for r in text:
+        n = numbers[r.Period]
+        assert r.Month == r.Period.strftime("%b %Y")
+        want = (_text_count(n.Total_Size), _text_count(n.number_change), _text_percent(n.pct_change, 2))
+        assert (r["Total list size"], r["Number change"], r["% change"]) == want
+    first = min(numbers)
+    assert [r["% change"] for r in text if r.Period == first] == [None]
