@@ -35,11 +35,13 @@ TOP_CODED_AGE = "95+"
 
 
 def age_strict(age: Column) -> Column:
-    """Patient-list age: ``'95+'`` is 95, digits are read as an integer.
+    """Patient-list age: ``'95+'`` is 95, text of digits only is read as an integer.
 
-    Anything else is null, so it falls in no band but still counts in totals.
+    Anything else (``' 5'``, ``'4.5'``, ``'-3'``, ``'95'`` written with a sign)
+    is null, so it falls in no band but still counts in totals.
     """
-    return F.when(age == F.lit(TOP_CODED_AGE), F.lit(95)).otherwise(age.try_cast("int"))
+    digits = age.rlike(r"^[0-9]+$")
+    return F.when(age == F.lit(TOP_CODED_AGE), F.lit(95)).when(digits, age.try_cast("int"))
 
 
 def age_lenient(age: Column) -> Column:

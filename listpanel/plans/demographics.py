@@ -211,7 +211,7 @@ def population_by_band(population: DataFrame, since: int = POPULATION_SINCE) ->
     # Filter on the parsed age, not on the band label: a filter is pushed
     # below the projection that parses the age, and the band label refers to
     # the age fourteen times, so filtering on it would parse each age again
-    # for every reference.  Every age of 0 or more has a band (the top one is open).
+    # for each use.  Every age of 0 or more has a band (the top one is open).
     clean = clean_population(population, since).where(F.col("Age") >= 0)
     banded = clean.select(
         F.col("Area_Code").alias("LSOA_CODE"),

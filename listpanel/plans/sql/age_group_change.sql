@@ -1,6 +1,6 @@
 -- age_group_change: written straight from the definition, for comparison with the Spark job.
 WITH ages AS (
-  SELECT Effective_Snapshot_Date AS Period, CASE WHEN Age = '95+' THEN 95 ELSE TRY_CAST(Age AS INTEGER) END AS a, Size
+  SELECT Effective_Snapshot_Date AS Period, CASE WHEN Age = '95+' THEN 95 WHEN regexp_full_match(Age, '[0-9]+') THEN TRY_CAST(Age AS INTEGER) END AS a, Size
   FROM patient_list WHERE Effective_Snapshot_Date >= DATE '2023-06-01'
 ),
 bands(Age_Group, age_order, lo, hi) AS (VALUES ('Age_0_9', 1, 0, 9), ('Age_10_19', 2, 10, 19), ('Age_20_29', 3, 20, 29),

@@ -1,7 +1,7 @@
 -- overall_financial_year_percentages: written straight from the definition, for comparison with the Spark job.
 WITH base AS (
   SELECT CASE WHEN month(Effective_Snapshot_Date) >= 4 THEN CAST(year(Effective_Snapshot_Date) AS VARCHAR) || '/' || right(CAST(year(Effective_Snapshot_Date) + 1 AS VARCHAR), 2) ELSE CAST(year(Effective_Snapshot_Date) - 1 AS VARCHAR) || '/' || right(CAST(year(Effective_Snapshot_Date) AS VARCHAR), 2) END AS Period,
-         CASE WHEN Age = '95+' THEN 95 ELSE TRY_CAST(Age AS INTEGER) END AS a,
+         CASE WHEN Age = '95+' THEN 95 WHEN regexp_full_match(Age, '[0-9]+') THEN TRY_CAST(Age AS INTEGER) END AS a,
          upper(rtrim(SEX)) AS s, Size
   FROM patient_list 
 ),

@@ -34,6 +34,9 @@ def test_age_lenient(spark):
 
 def test_age_strict(spark):
     assert one_col(spark, ["95+", "0", "94", None, "abc"], "string", age_strict) == [95, 0, 94, None, None]
+    # Only digits count: spaces, decimals, signs and a spaced top code give no age.
+    assert one_col(spark, [" 5", "4.5", "-3", "+7", "007", "95 +", "99999999999"], "string", age_strict) == [
+        None, None, None, None, 7, None, None]
 
 
 def test_normalise_sex(spark):
