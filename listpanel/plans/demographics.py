@@ -147,9 +147,10 @@ def practice_financial_year_stats(spark: SparkSession, tables_dir: str) -> DataF
 def reconcile_totals(patients: DataFrame, start="2025-10-01", end="2026-06-30") -> DataFrame:
     """National total per month beside the total re-summed from practices.
 
-    Both sides come from one scan: practice totals are aggregated first and
-    the national total is the sum of their partial sums, so the difference
-    checks that no practice-month is lost or doubled on the way.
+    The two sides are computed independently from the same rows (each reads
+    the dated slice of the list once): the national aggregation directly, and
+    the practice aggregation summed per month.  A non-zero difference means
+    a practice-month was lost or doubled on the way.
     """
     d = F.col("Effective_Snapshot_Date")
     rows = patients.where(date_between(d, start, end))
