@@ -19,3 +19,26 @@ def test_no_python_in_report_plans(spark):
     for job in (reports.region_change, reports.payment_decile_trend, demographics.population_age_bands):
         text = plan_text(job(spark, tables_dir("sf0.001")))
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def final_plan(df):
+    df.collect()
+    return plan_text(df).split("== Initial Plan ==")[0]
+
+
+def test_no_single_partition_over_fact_rows(spark):
+    from listpanel.plans import attribution, panel
+
+    sf = tables_dir("sf0.001")
+    jobs = (demographics.practice_monthly_percentages, demographics.overall_financial_year_stats,
+            demographics.population_age_bands, attribution.catchment_shares, attribution.practice_deprivation,
+            panel.enriched_panel, panel.size_cohorts, reports.region_trend)
+    for job in jobs:
+        assert "SinglePartition" not in final_plan(job(spark, sf)), job.__name__
+
+
+def test_attribution_reads_the_catchment_once(spark):
+    from listpanel.plans import attribution
+
+    text = final_plan(attribution.practice_deprivation(spark, tables_dir("sf0.001")))
+    assert text.count("practice_catchment.parquet") == 1
