@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from listpanel.session import pin
 
 _IDX_BITS = 33
-_MAX_BROADCAST_STATS = 2_000_000
+# The offsets table has one row per sorted partition and group (about 60
+# bytes each); up to this many rows (about 12 MB) it is broadcast, beyond it
+# it is joined by partition number like any other table.
+_MAX_BROADCAST_STATS = 200_000
 # Inputs with at most this many rows (counted first) are ranked with an
 # ordered window instead: exact, and cheaper than the distributed path's
 # sort sampling, checkpoint and offset table on small tables.

@@ -27,6 +27,7 @@ from listpanel.sources.tables import conform
 KEY = ["GP_Practice_Code", "Effective_Snapshot_Date", "Age", "SEX"]
 PARTITION = "Effective_Snapshot_Date"
 COLUMNS = [f.name for f in PATIENT_LIST.fields]
+MAX_BROADCAST_DATES = 100_000
 
 
 def current_rows(deliveries: DataFrame) -> DataFrame:
@@ -47,8 +48,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     rows = conform(batch, PATIENT_LIST).select(*COLUMNS)
     existing = _read_target(spark, target)
     if existing is not None:
+        # One row per snapshot date in the batch; broadcast only when counted small,
+        # so the target is filtered where it is read instead of being shuffled.
         dates = rows.select(PARTITION).distinct()
-        touched = existing.join(F.broadcast(dates), PARTITION, "left_semi")
+        if dates.count() <= MAX_BROADCAST_DATES:
+            dates = F.broadcast(dates)
+        touched = existing.join(dates, PARTITION, "left_semi")
         rows = touched.unionByName(rows)
     merged = pin(current_rows(rows))
     write_table(merged, target, partition_by=[PARTITION], replace_partitions=True)
