@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpanel.functions.periods import as_date
+from listpanel.plans import panel as P
 from listpanel.plans import reports as R
 from listpanel.plans.demographics import NATIONAL_START, period_stats
 from listpanel.session import work_path
@@ -41,12 +42,16 @@ def catchment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the panel, its cohorts, every breakdown and the national series under ``out_dir``.
 
-    The panel with every segment column is written once and each breakdown
-    is aggregated from that table, so the lookups and cohorts are computed a
-    single time.  Returns one row per written table with its row count.
+    The enriched practice-month panel is written first (to the shared
+    folder), so the patient list is aggregated once; the cohorts are cut from
+    that small table.  The panel with every segment column is then written
+    once and each breakdown is aggregated from it.  Returns one row per
+    written table with its row count.
     """
+    base_path = work_path(spark, "report_base")
+    write_table(P.payment_panel(spark, tables_dir), base_path, partition_by=["Period"])
     panel_path = posixpath.join(out_dir, "panel")
-    write_table(R.report_panel(spark, tables_dir), panel_path, partition_by=["Period"])
+    write_table(R.with_cohorts(spark.read.parquet(base_path)), panel_path, partition_by=["Period"])
     panel = spark.read.parquet(panel_path)
     tables: dict[str, DataFrame] = {}
     ordered = {"Size_Band": R.by_text, "Region": R.by_signed_change, "ICB_Name": R.by_signed_change,

@@ -62,10 +62,15 @@ def _decile_panel(spark, tables_dir):
     return P.attach_cohorts(panel, P.quantile_cohorts(panel))
 
 
+def with_cohorts(paid_panel: DataFrame) -> DataFrame:
+    """The enriched panel (with its ``_paid`` flag) plus both cohorts: every segment column."""
+    panel = P.band_cohorts(paid_panel)
+    return P.attach_cohorts(panel, P.quantile_cohorts(panel)).drop("_paid")
+
+
 def report_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched panel with both cohorts: every segment column in one table."""
-    panel = P.band_cohorts(P.payment_panel(spark, tables_dir))
-    return P.attach_cohorts(panel, P.quantile_cohorts(panel)).drop("_paid")
+    return with_cohorts(P.payment_panel(spark, tables_dir))
 
 
 def _segment_panel(spark, tables_dir, segment):

@@ -1,6 +1,7 @@
 """Jobs on small rows built here, worked out by hand, including odd rows."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from listpanel.plans import panel as P
 from listpanel.plans import registry as G
 from listpanel.plans.demographics import period_stats
 from listpanel.sources.schemas import CARE_LOCATIONS, CARE_PROVIDERS, PATIENT_LIST
+from tests.conftest import assert_same_rows
 
 D = dt.date
 
@@ -206,8 +208,14 @@ def test_publish_report_writes_every_table(spark):
     from listpanel.plans.publish import publish_report
     from tests.conftest import tables_dir
 
-    out = publish_report(spark, tables_dir("sf0.001"), tempfile.mkdtemp(prefix="listpanel-report-"))
+    out_dir = tempfile.mkdtemp(prefix="listpanel-report-")
+    out = publish_report(spark, tables_dir("sf0.001"), out_dir)
     counts = {r.table: r.rows for r in out.collect()}
+    from listpanel.plans.reports import report_panel
+
+    direct = report_panel(spark, tables_dir("sf0.001"))
+    written = spark.read.parquet(os.path.join(out_dir, "panel")).select(*direct.columns)
+    assert_same_rows(written.collect(), direct.collect())
     assert {"panel", "region_change", "payment_decile_trend", "age_group_change", "month_on_month"} <= set(counts)
     assert {"region_change_table", "board_change_table", "age_group_change_table", "month_on_month_table"} <= set(counts)
     assert counts["age_group_change_table"] == 10 and counts["month_on_month_table"] == counts["month_on_month"]
