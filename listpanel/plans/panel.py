@@ -20,6 +20,7 @@ from listpanel.functions.text import range_label
 from listpanel.operators.best import best_per_key
 from listpanel.operators.ranking import ntile_rows
 from listpanel.plans.demographics import PANEL_START, period_stats
+from listpanel.session import pin
 from listpanel.sources.tables import read_table
 
 # The payment metric that describes a practice in the report.
@@ -134,13 +135,23 @@ def payment_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def pinned_payment_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``payment_panel`` materialised once in the shared folder (a reliable checkpoint).
+
+    Payment deciles read the panel three times (the baseline month, the
+    ranking input and the final join); pinning it aggregates the patient list
+    once instead of three times.
+    """
+    return pin(payment_panel(spark, tables_dir))
+
+
 def attach_cohorts(panel: DataFrame, cohorts: DataFrame) -> DataFrame:
     c = cohorts.withColumnRenamed(ENTITY, "_code")
     return panel.join(c, panel[ENTITY] == c["_code"], "left").drop("_code")
 
 
 def payment_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    panel = payment_panel(spark, tables_dir)
+    panel = pinned_payment_panel(spark, tables_dir)
     out = attach_cohorts(panel, quantile_cohorts(panel))
     return out.select(ENTITY, "Period", "Total_Size", "Payment", "Payment_Decile", "Decile_Label")
 
@@ -160,4 +171,4 @@ def approx_decile_bounds(values: DataFrame, value_col: str = "Payment", buckets:
 
 
 def payment_decile_bounds_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_decile_bounds(baseline_payments(payment_panel(spark, tables_dir)))
+    return approx_decile_bounds(baseline_payments(pinned_payment_panel(spark, tables_dir)))

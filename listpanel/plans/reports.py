@@ -58,7 +58,7 @@ def _band_panel(spark, tables_dir):
 
 
 def _decile_panel(spark, tables_dir):
-    panel = P.payment_panel(spark, tables_dir)
+    panel = P.pinned_payment_panel(spark, tables_dir)
     return P.attach_cohorts(panel, P.quantile_cohorts(panel))
 
 
