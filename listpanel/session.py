@@ -14,12 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder; raises when none is configured.
+
+    A folder named only in the session's ``spark.checkpoint.dir`` is handed to
+    the SparkContext too, since reliable checkpoints write where it points.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        sc.setCheckpointDir(named)
+        d = sc.getCheckpointDir() or named
     return d
 
 

@@ -139,3 +139,39 @@ def test_practice_stats_and_scores_are_written_tables(spark):
     fresh = attribution.practice_deprivation(spark, sf)
     assert [(f.name, f.dataType) for f in scores.schema] == [(f.name, f.dataType) for f in fresh.schema]
     assert_same_rows(scores.collect(), attribution.practice_deprivation(spark, sf).collect())
+
+
+class _Context:
+    def __init__(self, folder=None):
+        self.folder = folder
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, folder):
+        self.folder = "file:" + folder
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Session:
+    def __init__(self, context_dir, conf):
+        self.sparkContext = _Context(context_dir)
+        self.conf = _Conf(conf)
+
+
+def test_shared_dir_comes_from_the_context_or_the_session_setting():
+    from listpanel.session import shared_dir
+
+    assert shared_dir(_Session("file:/shared/a", {"spark.checkpoint.dir": "/shared/b"})) == "file:/shared/a"
+    named_only = _Session(None, {"spark.checkpoint.dir": "/shared/b"})
+    assert shared_dir(named_only) == "file:/shared/b"
+    assert named_only.sparkContext.getCheckpointDir() == "file:/shared/b"
+    with pytest.raises(RuntimeError):
+        shared_dir(_Session(None, {}))
