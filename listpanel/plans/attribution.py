@@ -225,6 +225,7 @@ def practice_score_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = _practice_scores(spark, tables_dir)
     path = work_path(spark, "practice_scores")
     write_table(scores, path, partition_by=["YEAR"])
+    # Cast back: the partition column's type is otherwise left to inference.
     table = spark.read.parquet(path)
     return table.select(*[F.col(c).cast(scores.schema[c].dataType).alias(c) for c in scores.columns])
 

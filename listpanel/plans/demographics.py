@@ -105,7 +105,9 @@ def practice_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = period_stats(_patients(spark, tables_dir), "monthly", "practice", "counts", start=PANEL_START)
     path = work_path(spark, "practice_monthly_stats")
     write_table(stats, path, partition_by=["Period"])
-    return spark.read.parquet(path).select(*stats.columns)
+    # Cast back: the partition column's type is otherwise left to inference.
+    table = spark.read.parquet(path)
+    return table.select(*[F.col(c).cast(stats.schema[c].dataType).alias(c) for c in stats.columns])
 
 
 def overall_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
