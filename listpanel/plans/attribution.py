@@ -29,7 +29,7 @@ from listpanel.operators.ranking import equal_width_bin, ntile_of, ntile_rows, r
 from listpanel.plans.demographics import population_by_band
 from listpanel.functions.periods import in_year, year_from
 from listpanel.session import work_path
-from listpanel.sources.sinks import write_table
+from listpanel.sources.sinks import read_written, write_table
 from listpanel.sources.tables import read_table
 
 SCORE_EDITION = 2019
@@ -225,9 +225,7 @@ def practice_score_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = _practice_scores(spark, tables_dir)
     path = work_path(spark, "practice_scores")
     write_table(scores, path, partition_by=["YEAR"])
-    # Cast back: the partition column's type is otherwise left to inference.
-    table = spark.read.parquet(path)
-    return table.select(*[F.col(c).cast(scores.schema[c].dataType).alias(c) for c in scores.columns])
+    return read_written(spark, path, scores.schema)
 
 
 def rank_by_score(scores: DataFrame, with_deciles: bool = False, materialized: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ from listpanel.functions.ages import DECADE_BANDS, SEVEN_BANDS, age_lenient, age
 from listpanel.functions.bands import boundary_vintage
 from listpanel.functions.periods import PERIODS, date_between, period_key, year_from
 from listpanel.functions.sex import normalise_sex, sex_is
-from listpanel.sources.sinks import write_table
+from listpanel.sources.sinks import read_written, write_table
 from listpanel.sources.tables import read_table
 from listpanel.session import work_path
 
@@ -105,9 +105,7 @@ def practice_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = period_stats(_patients(spark, tables_dir), "monthly", "practice", "counts", start=PANEL_START)
     path = work_path(spark, "practice_monthly_stats")
     write_table(stats, path, partition_by=["Period"])
-    # Cast back: the partition column's type is otherwise left to inference.
-    table = spark.read.parquet(path)
-    return table.select(*[F.col(c).cast(stats.schema[c].dataType).alias(c) for c in stats.columns])
+    return read_written(spark, path, stats.schema)
 
 
 def overall_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

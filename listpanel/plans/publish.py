@@ -14,7 +14,7 @@ from listpanel.plans.demographics import NATIONAL_START, period_stats
 from listpanel.session import work_path
 from listpanel.sources.ingest import ingest_catchment, ingest_patient_list, read_published
 from listpanel.sources.schemas import PATIENT_LIST, PRACTICE_CATCHMENT
-from listpanel.sources.sinks import write_table
+from listpanel.sources.sinks import read_written, write_table
 from listpanel.sources.tables import read_table
 
 
@@ -49,10 +49,12 @@ def publish_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     written table with its row count.
     """
     base_path = work_path(spark, "report_base")
-    write_table(P.payment_panel(spark, tables_dir), base_path, partition_by=["Period"])
+    base = P.payment_panel(spark, tables_dir)
+    write_table(base, base_path, partition_by=["Period"])
     panel_path = posixpath.join(out_dir, "panel")
-    write_table(R.with_cohorts(spark.read.parquet(base_path)), panel_path, partition_by=["Period"])
-    panel = spark.read.parquet(panel_path)
+    report = R.with_cohorts(read_written(spark, base_path, base.schema))
+    write_table(report, panel_path, partition_by=["Period"])
+    panel = read_written(spark, panel_path, report.schema)
     tables: dict[str, DataFrame] = {}
     ordered = {"Size_Band": R.by_text, "Region": R.by_signed_change, "ICB_Name": R.by_signed_change,
                "Decile_Label": lambda df, by: R.by_decile(df, by)}
@@ -68,7 +70,7 @@ def publish_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     overall = period_stats(read_table(spark, tables_dir, "patient_list"), "monthly", "overall", start=NATIONAL_START)
     overall_path = posixpath.join(out_dir, "overall_monthly_stats")
     write_table(overall, overall_path)
-    overall = spark.read.parquet(overall_path)
+    overall = read_written(spark, overall_path, overall.schema)
     tables["month_on_month"] = R.month_on_month_change(overall)
     tables["gender_trend"] = R.gender_series(overall).where(F.col("Period") >= F.lit(as_date(R.PANEL_START)))
     tables["gender_change"] = R.change(R.gender_series(overall), "Gender", value="Count")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_table(
@@ -29,3 +31,13 @@ def write_table(
         writer.option("header", True).csv(path)
     else:
         writer.format(fmt).save(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table written by ``write_table`` with ``schema``'s column order and types.
+
+    Partition columns come back after the others and with an inferred type,
+    so every column is selected in order and cast back.
+    """
+    table = spark.read.parquet(path)
+    return table.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -66,7 +66,8 @@ def run_totals_stream(
 
 def current_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The newest emitted totals per practice and month."""
-    changes = spark.read.parquet(sink_dir)
+    # batch_id is the folder's partition value; cast it so its type never rests on inference.
+    changes = spark.read.parquet(sink_dir).withColumn("batch_id", F.col("batch_id").cast("long"))
     latest = best_per_key(changes.select(*KEY, "batch_id", "patients", "rows", "last_load"), KEY, [("batch_id", True)])
     return latest.select(
         *KEY, F.col("patients").cast("long"), F.col("rows").cast("long"), F.col("last_load")
