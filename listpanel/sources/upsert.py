@@ -28,6 +28,9 @@ KEY = ["GP_Practice_Code", "Effective_Snapshot_Date", "Age", "SEX"]
 PARTITION = "Effective_Snapshot_Date"
 COLUMNS = [f.name for f in PATIENT_LIST.fields]
 MAX_BROADCAST_DATES = 100_000
+# Delivery files merged per micro-batch; several deliveries merge in one batch
+# to the same table as one by one, since the latest load per key wins.
+FILES_PER_BATCH = 1000
 
 
 def current_rows(deliveries: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     write_table(merged, target, partition_by=[PARTITION], replace_partitions=True)
 
 
-def merge_delivery_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def merge_delivery_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Merge every delivery file under ``source_dir`` into ``target``, oldest first, then stop."""
     stream = (
         spark.readStream.schema(PATIENT_LIST)

@@ -23,6 +23,9 @@ from listpanel.operators.best import best_per_key
 from listpanel.sources.schemas import PRACTICE_CATCHMENT
 
 KEY = ["GP_Practice_Code", "Effective_Snapshot_Date"]
+# Files read per micro-batch: a backlog is worked through in bounded batches,
+# without one batch per file.  The totals do not depend on the batch size.
+FILES_PER_BATCH = 1000
 
 
 def running_totals(stream: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def run_totals_stream(
     source_dir: str,
     sink_dir: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Process every catchment file under ``source_dir`` that has arrived, then stop."""
     stream = (

@@ -99,13 +99,18 @@ def test_stream_totals_resume_without_double_counting(spark, tmp_path):
     source, sink, ckpt = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
     spark.createDataFrame(rows, PRACTICE_CATCHMENT).coalesce(1).write.parquet(source + "/a")
     glob = source + "/*"
-    run_totals_stream(spark, glob, sink, ckpt)
+    run_totals_stream(spark, glob, sink, ckpt, files_per_batch=1)
     spark.createDataFrame(late, PRACTICE_CATCHMENT).coalesce(1).write.parquet(source + "/b")
-    run_totals_stream(spark, glob, sink, ckpt)
-    run_totals_stream(spark, glob, sink, ckpt)
+    run_totals_stream(spark, glob, sink, ckpt, files_per_batch=1)
+    run_totals_stream(spark, glob, sink, ckpt, files_per_batch=1)
     got = [tuple(r) for r in current_totals(spark, sink).collect()]
-    assert_same_rows(got, [("P1", D(2025, 10, 1), 10, 3, T(2026, 5, 1)), ("P2", D(2025, 10, 1), 5, 1, T(2025, 10, 6)),
-                           ("P1", D(2024, 10, 1), 2, 1, T(2026, 5, 2))])
+    want = [("P1", D(2025, 10, 1), 10, 3, T(2026, 5, 1)), ("P2", D(2025, 10, 1), 5, 1, T(2025, 10, 6)),
+            ("P1", D(2024, 10, 1), 2, 1, T(2026, 5, 2))]
+    assert_same_rows(got, want)
+    # The whole backlog in the default batch size gives the same totals.
+    one_sink, one_ckpt = str(tmp_path / "sink1"), str(tmp_path / "ckpt1")
+    run_totals_stream(spark, glob, one_sink, one_ckpt)
+    assert_same_rows([tuple(r) for r in current_totals(spark, one_sink).collect()], want)
 
 
 def test_jdbc_scan_checks_its_options(spark):
