@@ -77,3 +77,46 @@ def test_bucket_sizes_differ_by_at_most_one(spark, values, buckets):
         assert max(sizes.values()) - min(sizes.values()) <= 1
         ordered = [sizes[k] for k in sorted(sizes)]
         assert ordered == sorted(ordered, reverse=True)
+
+
+@SLOW
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.sampled_from(DATES),
+                               st.one_of(st.none(), st.integers(0, 50))), min_size=1, max_size=30))
+def test_two_period_change_matches_brute_force(spark, rows):
+    from listpanel.operators.change import two_period_change
+
+    start, end = DATES[0], DATES[3]
+    df = spark.createDataFrame(rows, "seg string, Period date, v bigint")
+    got = {r.seg: tuple(r)[1:] for r in two_period_change(df, "seg", "Period", "v", start, end).collect()}
+    want = {}
+    for seg in {r[0] for r in rows if r[1] in (start, end)}:
+        def total(day):
+            vals = [r[2] for r in rows if r[0] == seg and r[1] == day and r[2] is not None]
+            return sum(vals) if vals else None
+        s, e = total(start), total(end)
+        change = None if s is None or e is None else e - s
+        frac = None if change is None or s == 0 else change / s
+        want[seg] = (s, e, change, frac)
+    assert got.keys() == want.keys()
+    for seg, (s, e, change, frac) in want.items():
+        assert got[seg][:3] == (s, e, change)
+        assert (got[seg][3] is None and frac is None) or abs(got[seg][3] - frac) < 1e-12
+
+
+@SLOW
+@given(rows=st.lists(st.tuples(st.sampled_from(["k1", "k2", None]), st.one_of(st.none(), st.sampled_from(DATES)),
+                               st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 9)), min_size=1, max_size=30))
+def test_best_per_key_matches_brute_force(spark, rows):
+    from listpanel.operators.best import best_per_key
+
+    df = spark.createDataFrame(rows, "k string, d date, x int, tag int")
+    got = {r.k: tuple(r) for r in best_per_key(df, ["k"], [("d", True), ("x", False)]).collect()}
+
+    def order(r):
+        # latest date first, then smallest x, missing values last in both; then the rest ascending
+        return (r[1] is None, -(r[1].toordinal()) if r[1] else 0, r[2] is None, r[2] or 0, r[3])
+
+    want = {}
+    for k in {r[0] for r in rows}:
+        want[k] = min((r for r in rows if r[0] == k), key=order)
+    assert got == want
