@@ -42,3 +42,12 @@ def test_attribution_reads_the_catchment_once(spark):
 
     text = final_plan(attribution.practice_deprivation(spark, tables_dir("sf0.001")))
     assert text.count("practice_catchment.parquet") == 1
+
+
+def test_attribution_date_bound_reaches_the_catchment_scan(spark):
+    from listpanel.plans import attribution
+
+    text = plan_text(attribution.practice_deprivation(spark, tables_dir("sf0.001")))
+    scan = [line for line in text.split("\n") if "practice_catchment.parquet" in line]
+    assert scan and all("GreaterThanOrEqual(Effective_Snapshot_Date,2017-01-01)" in line for line in scan)
+    assert all("Load_Ts" not in line.split("ReadSchema:")[-1] for line in scan)
