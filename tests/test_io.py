@@ -180,3 +180,21 @@ def test_shared_dir_comes_from_the_context_or_the_session_setting():
     assert named_only.sparkContext.getCheckpointDir() == "file:/shared/b"
     with pytest.raises(RuntimeError):
         shared_dir(_Session(None, {}))
+
+
+def test_read_written_keeps_types_without_partition_inference(spark, tmp_path):
+    from listpanel.sources.sinks import read_written, write_table
+
+    df = spark.createDataFrame([(D(2025, 10, 1), 2020, "a", 1), (D(2025, 11, 1), 2021, None, 2)],
+                               "Period date, YEAR int, name string, n bigint")
+    path = str(tmp_path / "t")
+    write_table(df, path, partition_by=["Period", "YEAR"])
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        back = read_written(spark, path, df.schema)
+        assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
+        assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()])
+    finally:
+        spark.conf.set(key, before)
