@@ -147,27 +147,25 @@ def practice_financial_year_stats(spark: SparkSession, tables_dir: str) -> DataF
 def reconcile_totals(patients: DataFrame, start="2025-10-01", end="2026-06-30") -> DataFrame:
     """National total per month beside the total re-summed from practices.
 
-    The two sides are computed independently from the same rows (each reads
-    the dated slice of the list once): the national aggregation directly, and
-    the practice aggregation summed per month.  A non-zero difference means
-    a practice-month was lost or doubled on the way.
+    One scan feeds a rollup over (Period, practice): the Period-only grouping
+    set gives the national total straight from the rows, the finer set gives
+    each practice's total, and those are summed per month apart from it.  The
+    two sides share no aggregation, so a non-zero difference means a
+    practice-month was lost or doubled on the way.
     """
     d = F.col("Effective_Snapshot_Date")
-    rows = patients.where(date_between(d, start, end))
-    overall = period_stats(rows, "monthly", "overall").select("Period", F.col("Total_Size").alias("overall_total"))
-    practice = (
-        period_stats(rows, "monthly", "practice")
-        .groupBy("Period")
-        .agg(F.sum("Total_Size").alias("practice_total"))
+    rows = patients.where(date_between(d, start, end)).select(d.alias("Period"), F.col(ENTITY), F.col("Size"))
+    zero = F.lit(0).cast("long")
+    # grouping_id: 0 for (Period, practice), 1 for (Period) alone, 3 for the grand total.
+    sets = rows.rollup("Period", ENTITY).agg(
+        F.coalesce(F.sum("Size"), zero).alias("_total"), F.grouping_id().alias("_set")
+    )
+    per_month = sets.where(F.col("_set") < 3).groupBy("Period").agg(
+        F.coalesce(F.sum(F.when(F.col("_set") == 1, F.col("_total"))), zero).alias("overall_total"),
+        F.coalesce(F.sum(F.when(F.col("_set") == 0, F.col("_total"))), zero).alias("practice_total"),
     )
-    joined = overall.join(practice, "Period", "full")
-    return joined.select(
-        "Period",
-        F.coalesce("overall_total", F.lit(0).cast("long")).alias("overall_total"),
-        F.coalesce("practice_total", F.lit(0).cast("long")).alias("practice_total"),
-        (
-            F.coalesce("overall_total", F.lit(0).cast("long")) - F.coalesce("practice_total", F.lit(0).cast("long"))
-        ).alias("difference"),
+    return per_month.select(
+        "Period", "overall_total", "practice_total", (F.col("overall_total") - F.col("practice_total")).alias("difference")
     )
 
 
