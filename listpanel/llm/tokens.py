@@ -13,6 +13,7 @@ import posixpath
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listpanel.llm.words import NOT_SPACE, blocks, hash_ranges, text_buffer
-from listpanel.session import work_path
+from listpanel.session import pin, work_path
 from listpanel.sources.tables import table_path
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -61,7 +62,7 @@ class Encoder:
         ids = [e.ids for e in found]
         length = np.fromiter(map(len, ids), np.int64, len(ids))
         place = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(length.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum()))])
         hashes, place, length = (np.concatenate(x) for x in ((self.known, hashes), (self.place, place), (self.length, length)))
         order = np.argsort(hashes)
         self.known, self.place, self.length = hashes[order], place[order], length[order]
@@ -175,7 +176,8 @@ def token_index(stored: DataFrame) -> DataFrame:
     file = F.struct(F.regexp_extract(name, r"^part-(\d+)", 1).cast("long").alias("part"), F.regexp_extract(name, r"-c(\d+)", 1).try_cast("long").alias("cut"))
     kind = stored.schema["doc_id"].dataType.simpleString()
     placed = stored.select("doc_id", "tokens", file.alias("file"), F.monotonically_increasing_id().alias("row"))
-    rows = placed.mapInArrow(summed, f"doc_id {kind}, n_tokens long, ids_crc32 long, file struct<part:long,cut:long>, row long")
+    # Two steps need these small rows; the checkpoint spares a second reading of all tokens.
+    rows = pin(placed.mapInArrow(summed, f"doc_id {kind}, n_tokens long, ids_crc32 long, file struct<part:long,cut:long>, row long"))
     totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"))
     before = totals.select("file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("before"))
     inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("doc_id", "row")) - F.col("n_tokens")
