@@ -30,8 +30,8 @@ from listpanel.sources.tables import table_path
 GROUPS = 256
 BAND_ROWS = 4
 MISS = 1e-10
-#: Documents of a block that one task compares with each other.
-MAX_BLOCK = 2000
+#: Shingles of a part of a block; a task compares the documents of two parts at a time.
+MAX_SHINGLES = 1_000_000
 
 
 class CountTree:
@@ -130,13 +130,13 @@ def _features(docs: DataFrame, size: int, percent: int, id_column: str) -> DataF
 
 
 def _shared_blocks(features: DataFrame) -> DataFrame:
-    """``key``, ``node`` and ``members`` of the blocks with two nodes or more, one block for each set of members."""
-    keys = features.select("node", F.explode("keys").alias("key"))
+    """``key``, ``node`` and ``shingles_in_block`` of blocks with two nodes or more, one block for each set of members."""
+    keys = features.select("node", "n_shingles", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     members = pin(keys.join(shared, "key").distinct())
-    described = members.groupBy("key").agg(F.count("node").alias("members"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("content"))
-    chosen = described.groupBy("members", "content").agg(F.min("key").alias("key")).select("key", "members")
-    return pin(members.join(chosen, "key"))
+    described = members.groupBy("key").agg(F.sum("n_shingles").alias("shingles_in_block"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("content"))
+    chosen = described.groupBy("shingles_in_block", "content").agg(F.min("key").alias("key")).select("key", "shingles_in_block")
+    return pin(members.select("key", "node").join(chosen, "key"))
 
 
 def _sets_of(docs: DataFrame, features: DataFrame, nodes: DataFrame, size: int, id_column: str) -> DataFrame:
@@ -193,57 +193,80 @@ def _leaders(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tu
             yield from ((i, j) for j in near.tolist())
 
 
-def _across(points: np.ndarray, sizes: np.ndarray, roots: np.ndarray, side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """All pairs that could be similar and differ in root; if there are two sides, only from one to the other."""
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets of distinct hashes have ``100 * common >= percent * union``."""
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def _bridges(points: np.ndarray, sets: list[np.ndarray], roots: np.ndarray, side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join different roots: enough of them to connect all that any links in the block connect.
+
+    If there are two sides, only links from one to the other are sought.
+    """
     own, other = np.flatnonzero(~side), np.flatnonzero(side)
-    if len(other):
-        asking = other
-    else:
-        # Pairs inside the largest component aren't wanted, so its points needn't ask.
-        names, counts = np.unique(roots, return_counts=True)
-        asking = own[roots != names[counts.argmax()]]
-    if not len(own) or not len(asking):
+    names, roots = np.unique(roots, return_inverse=True)
+    if not len(own) or len(names) < 2:
         return
+    # Links inside the largest component aren't wanted, so its points needn't ask within one side.
+    asking = other if len(other) else own[roots[own] != np.bincount(roots).argmax()]
+    sizes = np.array([len(x) for x in sets])
     tree = CountTree(points[own], sizes[own])
     for i in asking.tolist():
         near = own[tree.search(points[i], sizes[i], percent)]
-        yield from ((i, j) for j in near[roots[near] != roots[i]].tolist())
+        for j in near[roots[near] != roots[i]].tolist():
+            if roots[i] != roots[j] and _similar(sets[i], sets[j], percent):
+                roots[roots == roots[j]] = roots[i]
+                yield i, j
 
 
-def _candidates(members: DataFrame, sets: DataFrame, percent: int, across: bool) -> DataFrame:
-    """Pairs ``a`` > ``b`` of nodes that could be similar enough, found by a tree in each block.
+def _in_blocks(members: DataFrame, sets: DataFrame, columns: list[str], find, across: bool) -> DataFrame:
+    """Pairs ``a`` > ``b`` of nodes that ``find`` picks from the rows of each block.
 
-    At first (``across`` false) a node is paired with one other of its block
-    at most, which joins a large group of near copies by few pairs.  Then all
-    pairs are sought whose nodes are still in different components (``root``).
-    A block of more than ``MAX_BLOCK`` nodes is cut into parts by hash, and
-    ``across`` compares every two parts, each two in a place of their own.
+    A block whose sets hold more than ``MAX_SHINGLES`` is cut into parts by
+    hash.  Each part is a block of its own or, with ``across``, every two parts
+    meet in one.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(batches, "block"):
-            nodes, roots, side = (rows.column(c).to_numpy() for c in ("node", "root", "side"))
             points = np.frombuffer(b"".join(rows.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS)
-            sizes = points.sum(1, dtype=np.int64)
-            points = points.astype(np.min_scalar_type(int(points.max())))
-            pairs = _across(points, sizes, roots, side, percent) if across else _leaders(points, sizes, percent)
-            found = np.array(list(pairs), np.int64).reshape(-1, 2)
+            found = np.array(list(find(points.astype(np.min_scalar_type(int(points.max()))), rows)), np.int64).reshape(-1, 2)
             if len(found):
-                ends = nodes[found]
+                ends = rows.column("node").to_numpy()[found]
                 yield pa.RecordBatch.from_arrays([pa.array(ends.max(1)), pa.array(ends.min(1))], ["a", "b"])
 
-    parts = F.ceil(F.col("members") / MAX_BLOCK)
+    parts = F.ceil(F.col("shingles_in_block") / MAX_SHINGLES)
     dealt = members.withColumn("part", F.pmod(F.xxhash64("node", "key"), parts))
-    if across:
-        dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    else:
-        dealt = dealt.withColumn("with", F.col("part"))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)) if across else F.col("part"))
     low, high = F.least("part", "with"), F.greatest("part", "with")
     dealt = dealt.select("node", "root", F.xxhash64("key", low, high).alias("block"), (F.col("part") != low).alias("side"))
-    placed = dealt.join(sets.select("node", "counts"), "node").repartition("block").sortWithinPartitions("block", "node")
+    placed = dealt.join(sets.select("node", *columns), "node").repartition("block").sortWithinPartitions("block", "node")
     return placed.mapInArrow(search, "a long, b long").distinct()
 
 
+def _first_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that could be similar, at most one for each node of a block: few for a large group of near copies."""
+
+    def find(points: np.ndarray, rows: pa.Table) -> Iterator[tuple[int, int]]:
+        return _leaders(points, points.sum(1, dtype=np.int64), percent)
+
+    return _in_blocks(members.withColumn("root", F.col("node")), sets, ["counts"], find, across=False)
+
+
+def _missing_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one block whose ``root`` differs."""
+
+    def find(points: np.ndarray, rows: pa.Table) -> Iterator[tuple[int, int]]:
+        column = rows.column("shingles").combine_chunks()
+        values, ends = column.values.to_numpy(), column.offsets.to_numpy()
+        shingles = [values[a:b] for a, b in zip(ends, ends[1:])]
+        return _bridges(points, shingles, rows.column("root").to_numpy(), rows.column("side").to_numpy(), percent)
+
+    split = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    return _in_blocks(members.join(split, "key", "left_semi"), sets, ["counts", "shingles"], find, across=True)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose shingle sets are similar enough."""
 
@@ -253,9 +276,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             for column in (batch.column(2), batch.column(3)):
                 values, ends = column.values.to_numpy(), column.offsets.to_numpy()
                 sides.append([values[a:b] for a, b in zip(ends, ends[1:])])
-            common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)], np.int64)
-            union = np.array([len(x) + len(y) for x, y in zip(*sides)], np.int64) - common
-            yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
+            yield batch.select(["a", "b"]).filter(pa.array([_similar(x, y, percent) for x, y in zip(*sides)], pa.bool_()))
 
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
@@ -283,12 +304,11 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_colu
     members = _shared_blocks(features.where("node is not null"))
     sets = stored("sets", _sets_of(docs, features.select("row", "node"), members.select("node").distinct(), shingle, id_column))
 
-    near = _candidates(members.withColumn("root", F.col("node")), sets, percent, across=False)
-    joined = components(_verified(near, sets, percent))
+    # Pairs with one other of each block join nearly all that belongs together;
+    # then only blocks that still hold several components are searched in full.
+    joined = components(_verified(_first_pairs(members, sets, percent), sets, percent))
     rooted = members.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    apart = _candidates(rooted.join(split, "key", "left_semi"), sets, percent, across=True)
-    links = _verified(apart, sets, percent).unionByName(joined.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    links = _missing_links(rooted, sets, percent).unionByName(joined.select(F.col("node").alias("a"), F.col("root").alias("b")))
     roots = components(links)
 
     nodes = features.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
