@@ -48,21 +48,46 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.end_id = end_id
         self.max_known = max_known
-        self._forget()
-
-    def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.place = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
+        self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        # Byte-level vocabularies write the space as this letter.
+        self.opens_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+
+    def _keep(self, at: np.ndarray) -> None:
+        """Forget every known piece but those at the given places."""
+        step = np.arange(int(self.length[at].sum()))
+        before = np.cumsum(self.length[at]) - self.length[at]
+        self.ids = self.ids[step + np.repeat(self.place[at] - before, self.length[at])]
+        self.known, self.place, self.length = self.known[at], before, self.length[at]
+
+    def _encode_words(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and number of ids of pieces that hold one space, at their beginning.
+
+        They are encoded as running text, which is faster than one by one.  A
+        piece's first id is the only one whose token begins with a space.
+        """
+        size = end - start
+        before = np.cumsum(size) - size
+        text = data[np.arange(int(size.sum())) + np.repeat(start - before, size)].tobytes()
+        cuts = [*before[::2000].tolist(), len(text)]
+        found = self.tokenizer.encode_batch_fast([text[a:b].decode() for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        return ids, np.diff(np.append(np.flatnonzero(self.opens_word[ids]), len(ids)))
 
     def _learn(self, data: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        spaces = np.append(0, np.cumsum(~NOT_SPACE[data], dtype=np.int32))
+        word = (data[start] == 32) & (spaces[end] - spaces[start] == 1) & plain_bytes(data)[end - 1]
+        order = np.argsort(~word, kind="stable")
+        hashes, start, end, n = hashes[order], start[order], end[order], int(word.sum())
+        ids, length = self._encode_words(data, start[:n], end[:n]) if n else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
         raw = data.tobytes()
-        found = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(start.tolist(), end.tolist())], add_special_tokens=False)
-        ids = [e.ids for e in found]
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
+        rest = [e.ids for e in self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(start[n:].tolist(), end[n:].tolist())], add_special_tokens=False)]
+        length = np.append(length, [len(x) for x in rest]).astype(np.int64)
         place = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum()))])
+        self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(rest), np.uint32)])
         hashes, place, length = (np.concatenate(x) for x in ((self.known, hashes), (self.place, place), (self.length, length)))
         order = np.argsort(hashes)
         self.known, self.place, self.length = hashes[order], place[order], length[order]
@@ -75,7 +100,7 @@ class Encoder:
         hashes = hash_ranges(data, start, end, fold=False)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > self.max_known:
-            self._forget()
+            self._keep(np.flatnonzero(np.isin(self.known, distinct, assume_unique=True)))
         new = first[~np.isin(distinct, self.known, assume_unique=True)]
         if len(new):
             self._learn(data, hashes[new], start[new], end[new])
@@ -92,17 +117,20 @@ class Encoder:
         return out, np.concatenate(([0], np.cumsum(counts)))
 
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where each text, and each run of white space after a plain character, begins.
+def plain_bytes(data: np.ndarray) -> np.ndarray:
+    """Whether each byte ends a printable ASCII character or a two-byte one from U+00C0 on.
 
-    Plain are printable ASCII and the two-byte characters from U+00C0 on; after
-    any other character, which may itself be white space, no cut is made.
+    None of those is white space; another character may be.
     """
-    space = ~NOT_SPACE[data]
     plain = (data > 32) & (data < 127)
     plain[1:] |= (data[1:] >= 128) & (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return plain
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where each text, and each run of white space after a plain character, begins."""
     begins = np.zeros(len(data), dtype=bool)
-    begins[1:] = space[1:] & plain[:-1]
+    begins[1:] = ~NOT_SPACE[data[1:]] & plain_bytes(data)[:-1]
     begins[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(begins)
 
