@@ -46,7 +46,12 @@ STOP_WORDS = (
 )
 SPACES = " \t\n\x0b\x0c\r"
 _SPACE_RUN = r"[\x20\x09-\x0D]+"
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
+#: Measures by what they are read from.
+MEASURES = {
+    "words": ("n_words", "n_repeat_words", "n_stop_words"),
+    "lines": ("n_lines", "n_dup_lines"),
+    "characters": ("word_chars", "n_symbols"),
+}
 
 
 def _let(value: Column, use) -> Column:
@@ -57,29 +62,36 @@ def _let(value: Column, use) -> Column:
 def _words_in_repeated_windows(words: Column, size: int = 3) -> Column:
     """Words inside any run of ``size`` words that the text holds twice or more."""
 
+    def of_words(hashes: Column) -> Column:
+        following = [lambda i, k=k: F.get(hashes, i + k) for k in range(1, size)]
+        windows = F.transform(F.slice(hashes, 1, F.size(hashes) - (size - 1)), lambda h, i: F.xxhash64(h, *[f(i) for f in following]))
+        return _let(windows, of_windows)
+
     def of_windows(windows: Column) -> Column:
-        # Sorted by content, the copies of a window are neighbours.
-        repeated = F.filter(
-            windows,
-            lambda w, i: (w["h"] == F.get(windows, i - 1)["h"]) | (w["h"] == F.get(windows, i + 1)["h"]),
-        )
-        return _let(F.array_sort(F.transform(repeated, lambda w: w["i"])), covered)
+        # Most texts repeat no window, which sorting plain numbers shows quickly.
+        repeats = _let(F.sort_array(windows), lambda s: F.exists(F.zip_with(s, F.slice(s, 2, F.size(s)), lambda a, b: a == b), lambda same: same))
+        return F.when(repeats, covered_by_repeats(windows)).otherwise(F.lit(0))
+
+    def covered_by_repeats(windows: Column) -> Column:
+        placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+
+        def starts(s: Column) -> Column:
+            # Sorted by content, the copies of a window are neighbours.
+            repeated = F.filter(s, lambda w, i: (w["h"] == F.get(s, i - 1)["h"]) | (w["h"] == F.get(s, i + 1)["h"]))
+            return _let(F.sort_array(F.transform(repeated, lambda w: w["i"])), covered)
+
+        return _let(placed, starts)
 
     def covered(starts: Column) -> Column:
         # Each start covers the words up to the next start, `size` at most.
-        gaps = F.zip_with(starts, F.slice(starts, 2, F.greatest(F.size(starts), F.lit(1))), lambda a, b: F.least(F.coalesce(b - a, F.lit(size)), F.lit(size)))
+        gaps = F.zip_with(starts, F.slice(starts, 2, F.size(starts)), lambda a, b: F.least(F.coalesce(b - a, F.lit(size)), F.lit(size)))
         return F.aggregate(gaps, F.lit(0), lambda total, g: total + g)
 
-    def hashed(w: Column) -> Column:
-        n = F.size(w) - (size - 1)
-        shifted = [F.slice(w, k + 1, n) for k in range(size)]
-        return F.transform(F.arrays_zip(*[s.alias(f"w{k}") for k, s in enumerate(shifted)]), lambda x, i: F.struct(F.xxhash64(x).alias("h"), i.alias("i")))
-
-    return F.when(F.size(words) < size, F.lit(0)).otherwise(_let(F.sort_array(hashed(words)), of_windows))
+    return F.when(F.size(words) < size, F.lit(0)).otherwise(_let(F.transform(words, lambda w: F.xxhash64(w)), of_words))
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """Expressions of every measure of a text column; a null text measures as an empty one.
+def measures(text: Column) -> Column:
+    """A struct of every measure of a text column; a null text measures as an empty one.
 
     Words are separated by spaces and the control characters tab to carriage
     return; lines are separated by newlines and count when they hold a word.
@@ -95,17 +107,16 @@ def measures(text: Column) -> dict[str, Column]:
             F.size(F.filter(w, lambda x: F.lower(x).isin(*dict.fromkeys(STOP_WORDS)))).cast("long").alias("n_stop_words"),
         )
 
-    counts = _let(words, of_words)
-    line_counts = _let(
-        lines,
-        lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")),
-    )
-    return {
-        "_words": counts,
-        "_lines": line_counts,
-        "word_chars": F.length(F.regexp_replace(text, _SPACE_RUN, "")).cast("long"),
-        "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
-    }
+    def of_lines(x: Column) -> Column:
+        return F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
+
+    def count(pattern: str) -> Column:
+        return F.length(F.regexp_replace(text, pattern, "")).cast("long")
+
+    characters = F.struct(count(_SPACE_RUN).alias("word_chars"), count(r"[^#*$%&|<>]+").alias("n_symbols"))
+    groups = F.struct(_let(words, of_words).alias("words"), _let(lines, of_lines).alias("lines"), characters.alias("characters"))
+    # Bound as a whole, so that reading one measure doesn't compute its group again.
+    return _let(groups, lambda g: F.struct(*[g[group][m].alias(m) for group, names in MEASURES.items() for m in names]))
 
 
 def breaks(rule: Threshold, measured: Column) -> Column:
@@ -126,19 +137,11 @@ def with_quality(docs: DataFrame, thresholds=(*BASE_THRESHOLDS, *THRESHOLDS), ou
 
     A column already named ``out`` is replaced; all others pass through.
     """
-    parts = measures(F.col("text"))
-    measured = F.struct(
-        *[parts["_words"][m].alias(m) for m in ("n_words", "n_repeat_words", "n_stop_words")],
-        *[parts["_lines"][m].alias(m) for m in ("n_lines", "n_dup_lines")],
-        parts["word_chars"].alias("word_chars"),
-        parts["n_symbols"].alias("n_symbols"),
-    )
-
     def judged(m: Column) -> Column:
         failed = F.filter(F.array(*[F.when(breaks(t, m), F.lit(t.name)) for t in thresholds]), lambda x: x.isNotNull())
-        return F.struct(*[m[k].alias(k) for k in MEASURES], failed.alias("failed"), (F.size(failed) == 0).alias("kept"))
+        return F.struct(*[m[k].alias(k) for names in MEASURES.values() for k in names], failed.alias("failed"), (F.size(failed) == 0).alias("kept"))
 
-    return docs.withColumn(out, _let(measured, judged))
+    return docs.withColumn(out, _let(measures(F.col("text")), judged))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
