@@ -73,7 +73,7 @@ def _row_key(id_column: str) -> Column:
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``row`` (a hash of id and text) and ``spans``: byte ranges of repeated windows but their first occurrence.
+    """``row`` (a hash of id and text) and ``spans``: repeated windows but their first occurrence, as ``first byte << 32 | end byte``.
 
     First is by id, then by place in the text.  Occurrences inside one block of
     texts are settled there, so a window that a large share of all documents
@@ -95,21 +95,22 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
             # Settled repetitions only pass through, so they are spread evenly.
             key = np.where(again, row ^ start, key)[sent]
             columns = [pa.array(key), block.column(0).take(pa.array(doc[sent])), pa.array(row[sent])]
-            columns += [pa.array(x[sent]) for x in (start.astype(np.int32), end.astype(np.int32), again)]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "row", "start", "end", "again"])
+            # Start and end share a number: every byte of these rows counts in the shuffle.
+            columns += [pa.array(((start << 32) | end)[sent]), pa.array(again[sent])]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "row", "span", "again"])
 
     texts = docs.select(F.col(id_column).alias("id"), "text", _row_key(id_column))
-    windows = texts.mapInArrow(run, f"key long, id {kind}, row long, start int, end int, again boolean")
-    place = F.struct("id", "row", "start")
+    windows = texts.mapInArrow(run, f"key long, id {kind}, row long, span long, again boolean")
+    place = F.struct("id", "row", "span")
     first = F.min(F.when(~F.col("again"), place)).over(Window.partitionBy("key"))
     later = windows.withColumn("first", first).where(F.col("again") | (place != F.col("first")))
-    return later.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return later.groupBy("row").agg(F.collect_set("span").alias("spans"))
 
 
-def _passages(spans: list[dict] | None, min_bytes: int) -> list[tuple[int, int]]:
+def _passages(spans: list[int] | None, min_bytes: int) -> list[tuple[int, int]]:
     """Ranges merged where they meet; those of fewer than ``min_bytes`` are left out."""
     out: list[list[int]] = []
-    for a, b in sorted((s["start"], s["end"]) for s in spans or ()):
+    for a, b in sorted((s >> 32, s & 0xFFFFFFFF) for s in spans or ()):
         if out and a <= out[-1][1]:
             out[-1][1] = max(out[-1][1], b)
         else:
