@@ -25,7 +25,7 @@ from listpanel.session import pin, work_path
 from listpanel.sources.tables import table_path
 
 BYTE_BPE = "byte_bpe_50k.json"
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
 
 
 def tokenizer_path(name: str = BYTE_BPE) -> str:
@@ -41,7 +41,7 @@ class Encoder:
     wherever it stands, and the tokenizer sees every distinct piece once.
     """
 
-    def __init__(self, path: str, end_id: int, max_known: int = 1_000_000):
+    def __init__(self, path: str, end_id: int, max_known: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -63,6 +63,9 @@ class Encoder:
         self.ids = self.ids[step + np.repeat(self.place[at] - before, self.length[at])]
         self.known, self.place, self.length = self.known[at], before, self.length[at]
 
+    def _encode_one(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
     def _encode_words(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and number of ids of pieces that hold one space, at their beginning.
 
@@ -73,8 +76,8 @@ class Encoder:
         before = np.cumsum(size) - size
         text = data[np.arange(int(size.sum())) + np.repeat(start - before, size)].tobytes()
         cuts = [*before[::2000].tolist(), len(text)]
-        found = self.tokenizer.encode_batch_fast([text[a:b].decode() for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        # One at a time: an encoding takes many times the memory of its ids.
+        ids = np.concatenate([self._encode_one(text[a:b].decode()) for a, b in zip(cuts, cuts[1:])])
         return ids, np.diff(np.append(np.flatnonzero(self.opens_word[ids]), len(ids)))
 
     def _learn(self, data: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
