@@ -128,7 +128,8 @@ def find_benchmark_words(
 
 def is_contaminated(overlap: Column, max_share: float = MAX_SHARE) -> Column:
     """Whether benchmark windows hold at least ``max_share`` of a document's words, and one at least."""
-    return (overlap["n_hit"] > 0) & (overlap["n_hit"] >= max_share * overlap["n_words"])
+    # A quotient is rounded as the literal is; a product could miss an exact tie.
+    return (overlap["n_hit"] > 0) & (overlap["n_hit"] / F.greatest(overlap["n_words"], F.lit(1)) >= max_share)
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, spans: bool = False, max_share: float = MAX_SHARE) -> DataFrame:
@@ -164,5 +165,5 @@ def document_contamination(spark: SparkSession, tables: str) -> DataFrame:
         "overlap.n_hit",
         F.size(overlap["items"]).cast("long").alias("n_items"),
         F.sha2(F.array_join(overlap["items"], ","), 256).alias("items_sha256"),
-        ((overlap["n_hit"] > 0) & (20 * overlap["n_hit"] >= overlap["n_words"])).alias("contaminated"),
+        is_contaminated(overlap).alias("contaminated"),
     )

@@ -68,11 +68,12 @@ def rule_for(host: Column, path: Column, rules: Sequence[Rule] = RULES) -> Colum
 
 def character_grams(text: Column, sizes: Sequence[int] = (3, 4)) -> Column:
     """Every run of 3 and of 4 characters; shorter texts have none."""
-    runs = [
-        F.when(F.length(text) >= n, F.transform(F.sequence(F.lit(1), F.length(text) - (n - 1)), lambda i, n=n: F.substring(text, i, F.lit(n)))).otherwise(F.array().cast("array<string>"))
-        for n in sizes
-    ]
-    return F.concat(*runs)
+
+    def runs(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - (n - 1))
+        return F.when(F.length(text) >= n, F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))).otherwise(F.array().cast("array<string>"))
+
+    return F.concat(*[runs(n) for n in sizes])
 
 
 def fit_url_model(labelled: DataFrame, features: int = 1 << 14, max_rows: int = 20_000):
