@@ -25,8 +25,12 @@ def key_part(df: DataFrame, name: str, descending: bool = False, nulls_last: boo
         value = -c
     elif isinstance(dtype, DateType):
         value = -F.unix_date(c)
-    elif isinstance(dtype, (TimestampType, TimestampNTZType)):
-        value = -F.unix_micros(c.cast("timestamp"))
+    elif isinstance(dtype, TimestampType):
+        value = -F.unix_micros(c)
+    elif isinstance(dtype, TimestampNTZType):
+        # Read field by field: a cast would go through the session's zone and its clock changes.
+        seconds = (F.unix_date(c.cast("date")) * 24 + F.hour(c)) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c)
+        value = -seconds
     else:
         raise TypeError(f"descending order on {name} ({dtype.simpleString()}) is not supported")
     return [flag, value]

@@ -5,7 +5,7 @@ the whole input in one task.  ``rank_rows`` instead sorts globally with a
 range-partitioned ``orderBy`` on a total order, numbers rows inside each
 sorted partition, and adds the counts (and weight sums) of the partitions
 before it.  The per-partition table holds one row per sorted partition and
-group, so it is small and broadcast.  Equal values of the leading sort key
+group, so it is small; the runtime planner decides how to join it.  Equal values of the leading sort key
 still spread over many partitions because the order includes a unique
 tie-breaker, so a hot value cannot land in one task.
 """
@@ -20,14 +20,6 @@ from pyspark.sql import functions as F
 from listpanel.session import pin
 
 _IDX_BITS = 33
-# The offsets table has one row per sorted partition and group (about 60
-# bytes each); up to this many rows (about 12 MB) it is broadcast, beyond it
-# it is joined by partition number like any other table.
-_MAX_BROADCAST_STATS = 200_000
-# Inputs with at most this many rows (counted first) are ranked with an
-# ordered window instead: exact, and cheaper than the distributed path's
-# sort sampling, checkpoint and offset table on small tables.
-LOCAL_LIMIT = 100_000
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -48,7 +40,6 @@ def rank_rows(
     size_col: str = "_n",
     cum_col: str = "_cum",
     total_col: str = "_wtotal",
-    local_limit: int = LOCAL_LIMIT,
     materialized: bool = False,
 ) -> DataFrame:
     """Add each row's 1-based position within its group, and the group size.
@@ -58,24 +49,18 @@ def rank_rows(
     columns whose distinct values are few (years, not entities).  With
     ``weight``, also add the running sum of that column in order and the
     group's total.  Rows where ``counted`` is false are neither ranked nor
-    counted and get nulls.  Inputs of at most ``local_limit`` rows take the
-    ordered-window path; pass 0 to always take the distributed one.  Pass
-    ``materialized=True`` when ``df`` is read straight from a written table,
-    so it is not checkpointed again before the size check.
+    counted and get nulls.  Pass ``materialized=True`` when ``df`` is read
+    straight from a written table; other inputs are pinned first, because
+    sampling the sort order and sorting would compute them twice.
     """
     gcols = list(group)
     work = df
     if counted is not None:
         work = work.withColumn("_counted", F.coalesce(counted, F.lit(False)))
         gcols = gcols + ["_counted"]
-    # The input is usually an aggregate; pin it once so the size check and
-    # the ranking read it instead of recomputing it.
     if not materialized:
         work = pin(work)
-    if local_limit and work.count() <= local_limit:
-        out = _rank_small(work, order, gcols, weight, rank_col, size_col, cum_col, total_col)
-    else:
-        out = _rank_distributed(work, order, gcols, weight, rank_col, size_col, cum_col, total_col)
+    out = _rank(work, order, gcols, weight, rank_col, size_col, cum_col, total_col)
     if counted is not None:
         produced = [rank_col, size_col] + ([cum_col, total_col] if weight is not None else [])
         out = out.select(
@@ -85,18 +70,7 @@ def rank_rows(
     return out
 
 
-def _rank_small(work, order, gcols, weight, rank_col, size_col, cum_col, total_col):
-    ordered = Window.partitionBy(*gcols).orderBy(*order)
-    whole = Window.partitionBy(*gcols)
-    cols = {rank_col: F.row_number().over(ordered).cast("long"), size_col: F.count(F.lit(1)).over(whole)}
-    if weight is not None:
-        running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-        cols[cum_col] = F.sum(weight).over(running)
-        cols[total_col] = F.sum(weight).over(whole)
-    return work.withColumns(cols)
-
-
-def _rank_distributed(work, order, gcols, weight, rank_col, size_col, cum_col, total_col):
+def _rank(work, order, gcols, weight, rank_col, size_col, cum_col, total_col):
     keys = [F.col(g).asc_nulls_last() for g in gcols] + list(order)
     mask = (1 << _IDX_BITS) - 1
     s = pin(work.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id()))
@@ -123,8 +97,6 @@ def _rank_distributed(work, order, gcols, weight, rank_col, size_col, cum_col, t
             F.sum("_wsum").over(whole).alias(total_col),
         ]
     stats = stats.select(*cols)
-    if stats.count() <= _MAX_BROADCAST_STATS:
-        stats = F.broadcast(stats)
 
     joined = s.join(stats, _null_safe_on(s, stats, ["_part", *gcols]), "inner")
     joined = joined.select(s["*"], *[stats[c] for c in stats.columns if c not in ("_part", *gcols)])
@@ -158,10 +130,9 @@ def ntile_rows(
     out_col: str,
     group: Sequence[str] = (),
     counted: Column | None = None,
-    local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """Equal-count buckets 1..``buckets`` in ``order``; the first ``N mod buckets`` are one larger."""
-    ranked = rank_rows(df, order, group=group, counted=counted, local_limit=local_limit)
+    ranked = rank_rows(df, order, group=group, counted=counted)
     return ranked.withColumn(out_col, ntile_of(F.col("_rank"), F.col("_n"), buckets)).drop("_rank", "_n")
 
 
@@ -170,7 +141,8 @@ def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
 
     A range of zero width gives the middle bin ``ceil(bins / 2)``.
     """
-    raw = F.ceil(F.lit(float(bins)) * (x - lo) / (hi - lo))
+    # Rounded, so that noise in the last digits of a sum cannot lift a value over an edge.
+    raw = F.ceil(F.round(F.lit(float(bins)) * (x - lo) / (hi - lo), 9))
     clamped = F.least(F.greatest(raw, F.lit(1)), F.lit(bins))
     return (
         F.when(x.isNull() | lo.isNull() | hi.isNull(), F.lit(None))
@@ -180,6 +152,11 @@ def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     )
 
 
-def position_by(df: DataFrame, order: Sequence[Column], out_col: str = "position", local_limit: int = LOCAL_LIMIT) -> DataFrame:
-    """Number rows from 1 in a total ``order`` (a report's display position)."""
-    return rank_rows(df, order, rank_col=out_col, local_limit=local_limit).drop("_n").withColumn(out_col, F.col(out_col).cast("int"))
+def position_by(df: DataFrame, order: Sequence[Column], out_col: str = "position") -> DataFrame:
+    """Number rows from 1 in a total ``order``, however many there are."""
+    return rank_rows(df, order, rank_col=out_col).drop("_n").withColumn(out_col, F.col(out_col).cast("int"))
+
+
+def report_position(df: DataFrame, order: Sequence[Column], out_col: str = "position") -> DataFrame:
+    """Number the rows of a report table, which has one row per band, region or board and so fits one task."""
+    return df.withColumn(out_col, F.row_number().over(Window.orderBy(*order)))

@@ -15,7 +15,7 @@ from listpanel.functions.ages import DECADE_BANDS
 from listpanel.functions.periods import as_date, date_between, month_label
 from listpanel.functions.text import leading_number
 from listpanel.operators.change import DEFAULT_END, DEFAULT_START, two_period_change
-from listpanel.operators.ranking import position_by
+from listpanel.operators.ranking import position_by, report_position
 from listpanel.plans import panel as P
 from listpanel.plans.demographics import NATIONAL_START, PANEL_START, period_stats
 from listpanel.sources.tables import read_table
@@ -137,17 +137,17 @@ def payment_decile_trend(spark, tables_dir):
 
 def by_text(changes: DataFrame, by: str) -> DataFrame:
     """Position in ascending text order of the segment."""
-    return position_by(changes, [F.col(by).asc()])
+    return report_position(changes, [F.col(by).asc()])
 
 
 def by_signed_change(changes: DataFrame, by: str) -> DataFrame:
     """Position by change, largest rise first, missing changes last, then segment."""
-    return position_by(changes, [F.col("number_change").desc_nulls_last(), F.col(by).asc()])
+    return report_position(changes, [F.col("number_change").desc_nulls_last(), F.col(by).asc()])
 
 
 def by_decile(changes: DataFrame, by: str = "Decile_Label") -> DataFrame:
     """Position by the decile number in the label, not by its text."""
-    return position_by(changes, [leading_number(F.col(by)).asc_nulls_last(), F.col(by).asc()])
+    return report_position(changes, [leading_number(F.col(by)).asc_nulls_last(), F.col(by).asc()])
 
 
 def size_band_change(spark, tables_dir):

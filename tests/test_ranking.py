@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from listpanel.operators.ranking import equal_width_bin, ntile_of, ntile_rows, rank_rows
@@ -28,15 +27,11 @@ def make_rows(seed=7, n=500):
     return rows
 
 
-PATHS = pytest.mark.parametrize("local_limit", [0, 100_000], ids=["distributed", "window"])
-
-
-@PATHS
-def test_rank_and_running_sum_match_brute_force(spark, local_limit):
+def test_rank_and_running_sum_match_brute_force(spark):
     rows = make_rows()
     df = spark.createDataFrame(rows, "code string, year int, score double, w double").repartition(7)
     order = [F.col("score").desc_nulls_last(), F.col("code").asc()]
-    got = rank_rows(df, order, group=["year"], weight="w", local_limit=local_limit).collect()
+    got = rank_rows(df, order, group=["year"], weight="w").collect()
     by = {}
     for code, year, score, w in rows:
         by.setdefault(year, []).append((code, score, w))
@@ -54,11 +49,10 @@ def test_rank_and_running_sum_match_brute_force(spark, local_limit):
         assert abs(r["_cum"] - cum) < 1e-9 and abs(r["_wtotal"] - total) < 1e-9
 
 
-@PATHS
-def test_ntile_matches_spark_ntile_definition(spark, local_limit):
+def test_ntile_matches_spark_ntile_definition(spark):
     for n, k in [(1, 5), (4, 5), (7, 3), (11, 5), (23, 10)]:
         df = spark.createDataFrame([(i,) for i in range(n)], "x int")
-        got = [r["b"] for r in ntile_rows(df, [F.col("x").asc()], k, "b", local_limit=local_limit).orderBy("x").collect()]
+        got = [r["b"] for r in ntile_rows(df, [F.col("x").asc()], k, "b").orderBy("x").collect()]
         assert got == brute_ntile(n, k)
     # closed form on its own, for many sizes
     pairs = [(r, n) for n in range(1, 61) for r in range(1, n + 1)]
@@ -69,10 +63,9 @@ def test_ntile_matches_spark_ntile_definition(spark, local_limit):
             assert row["b"] == brute_ntile(row["n"], k)[row["r"] - 1]
 
 
-@PATHS
-def test_ntile_skips_missing_values(spark, local_limit):
+def test_ntile_skips_missing_values(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,), (None,)], "x double")
-    out = ntile_rows(df, [F.col("x").asc()], 3, "b", counted=F.col("x").isNotNull(), local_limit=local_limit)
+    out = ntile_rows(df, [F.col("x").asc()], 3, "b", counted=F.col("x").isNotNull())
     got = sorted((r["x"] is None, r["x"], r["b"]) for r in out.collect())
     assert [g[2] for g in got] == [1, 1, 2, 3, None, None]
 
@@ -81,8 +74,8 @@ def test_rank_is_stable_under_repartition(spark):
     rows = make_rows(seed=3, n=300)
     base = spark.createDataFrame(rows, "code string, year int, score double, w double")
     order = [F.col("score").desc_nulls_last(), F.col("code").asc()]
-    a = {r["code"]: r["_rank"] for r in rank_rows(base.repartition(1), order, local_limit=0).collect()}
-    b = {r["code"]: r["_rank"] for r in rank_rows(base.repartition(13, "code"), order, local_limit=0).collect()}
+    a = {r["code"]: r["_rank"] for r in rank_rows(base.repartition(1), order).collect()}
+    b = {r["code"]: r["_rank"] for r in rank_rows(base.repartition(13, "code"), order).collect()}
     c = {r["code"]: r["_rank"] for r in rank_rows(base.repartition(5), order).collect()}
     assert a == b == c
 
@@ -92,5 +85,7 @@ def test_equal_width_bins(spark):
     lo, hi = F.lit(0.55), F.lit(1.0)
     got = [r[0] for r in df.select(equal_width_bin(F.col("p"), lo, hi, 10)).collect()]
     assert got == [1, 3, 5, 7, 10]
+    noisy = spark.createDataFrame([(0.3,), (0.1 + 0.2,)], "p double").select(equal_width_bin(F.col("p"), F.lit(0.0), F.lit(1.0), 10))
+    assert [r[0] for r in noisy.collect()] == [3, 3]
     same = spark.createDataFrame([(0.5,)], "p double").select(equal_width_bin(F.col("p"), F.lit(0.5), F.lit(0.5), 10))
     assert same.first()[0] == 5
