@@ -18,17 +18,19 @@ from listpanel.sources.sinks import read_written, write_table
 from listpanel.sources.tables import read_table
 
 
-def load_patient_list(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Validate the patient list into ``out_dir/table`` (quarantine in ``out_dir/quarantine``)."""
-    table, quarantine = posixpath.join(out_dir, "table"), posixpath.join(out_dir, "quarantine")
-    ingest_patient_list(read_table(spark, tables_dir, "patient_list"), table, quarantine)
-    return read_published(spark, table, PATIENT_LIST)
+def load_patient_list(spark: SparkSession, tables_dir: str, out_dir: str, delivery: str = "patient_list") -> DataFrame:
+    """Load the patient list as one delivery into the table at ``out_dir`` and return its valid rows.
+
+    With the same ``out_dir`` and ``delivery``, a load that was stopped or corrected replaces itself.
+    """
+    ingest_patient_list(read_table(spark, tables_dir, "patient_list"), out_dir, delivery)
+    return read_published(spark, out_dir, PATIENT_LIST)
 
 
-def load_catchment(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    table, quarantine = posixpath.join(out_dir, "table"), posixpath.join(out_dir, "quarantine")
-    ingest_catchment(read_table(spark, tables_dir, "practice_catchment"), table, quarantine)
-    return read_published(spark, table, PRACTICE_CATCHMENT)
+def load_catchment(spark: SparkSession, tables_dir: str, out_dir: str, delivery: str = "practice_catchment") -> DataFrame:
+    """Load the catchment as one delivery, like ``load_patient_list``."""
+    ingest_catchment(read_table(spark, tables_dir, "practice_catchment"), out_dir, delivery)
+    return read_published(spark, out_dir, PRACTICE_CATCHMENT)
 
 
 def patient_list_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

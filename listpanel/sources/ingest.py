@@ -1,10 +1,12 @@
 """Loading raw files into validated tables partitioned by snapshot date.
 
-Rows that break a rule go to a quarantine table with the first rule they
-break; valid rows are written unchanged (text byte for byte, repeated rows
-kept, extra columns passed through).  Both tables are replaced partition by
-partition at job commit, so rerunning a load, or resuming one that stopped,
-converges to the same tables with no row lost or doubled.
+Rows that break a rule are quarantined with the first rule they break; valid
+rows are written unchanged (text byte for byte, repeated rows kept, extra
+columns passed through).  Both come from one pass over the input.
+
+Every delivery has an id.  Loading a delivery again, after a stop or with
+corrected rows, replaces that delivery alone: rows that other deliveries
+brought for the same dates stay, and none is lost or doubled.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listpanel.sources.schemas import PATIENT_LIST, PRACTICE_CATCHMENT
-from listpanel.sources.sinks import write_table
 from listpanel.sources.tables import conform
+from listpanel.sources.versions import commit, read_current_rows, write_rows
 
 PARTITION = "Effective_Snapshot_Date"
+VALID, REASON = "_valid", "_reason"
 
 Rule = tuple[str, Column]
 
@@ -29,7 +32,7 @@ def not_null_rules(columns: Sequence[str]) -> list[Rule]:
 
 
 def _age_ok(age: Column) -> Column:
-    digits = age.rlike(r"^[0-9]+$")
+    digits = age.rlike(r"^[0-9]+\z")
     value = age.try_cast("int")
     return age.isNull() | (age == F.lit("95+")) | (digits & value.between(0, 94))
 
@@ -58,38 +61,27 @@ def first_failure(rules: Sequence[Rule]) -> Column:
     return expr
 
 
-def split_valid(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """(valid rows unchanged, invalid rows with a ``reason`` column)."""
-    checked = df.withColumn("_reason", first_failure(rules))
-    valid = checked.where(F.col("_reason").isNull()).drop("_reason")
-    bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return valid, bad
+def ingest(raw: DataFrame, schema: StructType, rules: Sequence[Rule], path: str, delivery: str, partition: str = PARTITION) -> None:
+    """Validate ``raw`` against ``schema`` and ``rules`` and publish it in the table at ``path`` as ``delivery``."""
+    checked = conform(raw, schema).withColumn(REASON, first_failure(rules)).withColumn(VALID, F.col(REASON).isNull())
+    version = write_rows(checked, path, [VALID, partition])
+    commit(raw.sparkSession.createDataFrame([(delivery,)], "part string"), path, version)
 
 
-def ingest(
-    raw: DataFrame,
-    schema: StructType,
-    rules: Sequence[Rule],
-    table_path: str,
-    quarantine_path: str,
-    partition: str = PARTITION,
-) -> None:
-    """Validate ``raw`` against ``schema`` and ``rules`` and publish both outputs."""
-    valid, bad = split_valid(conform(raw, schema), rules)
-    write_table(valid, table_path, partition_by=[partition], replace_partitions=True)
-    bad = bad.withColumn("_part", F.coalesce(F.col(partition).cast("string"), F.lit("none")))
-    write_table(bad, quarantine_path, partition_by=["_part"], replace_partitions=True)
+def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The valid rows: declared columns in their order and types, then extra ones."""
+    rows = read_current_rows(spark, path)
+    return conform(rows.where(F.col(VALID).cast("boolean")).drop(VALID, REASON), schema)
 
 
-def read_published(spark: SparkSession, path: str, schema: StructType, extra: Sequence[str] = ()) -> DataFrame:
-    """Read a table written by ``ingest`` with its declared column order and types."""
-    df = spark.read.parquet(path)
-    return conform(df, schema).select(*[f.name for f in schema.fields], *extra)
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The invalid rows with a ``reason``."""
+    return read_current_rows(spark, path).where(~F.col(VALID).cast("boolean")).drop(VALID).withColumnRenamed(REASON, "reason")
 
 
-def ingest_patient_list(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
-    ingest(raw, PATIENT_LIST, patient_rules(), table_path, quarantine_path)
+def ingest_patient_list(raw: DataFrame, path: str, delivery: str) -> None:
+    ingest(raw, PATIENT_LIST, patient_rules(), path, delivery)
 
 
-def ingest_catchment(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
-    ingest(raw, PRACTICE_CATCHMENT, catchment_rules(), table_path, quarantine_path)
+def ingest_catchment(raw: DataFrame, path: str, delivery: str) -> None:
+    ingest(raw, PRACTICE_CATCHMENT, catchment_rules(), path, delivery)

@@ -20,8 +20,11 @@ def write_table(
 
     With ``replace_partitions`` only the partitions present in ``df`` are
     replaced, atomically at job commit, so a rerun after a stop converges
-    to the same table.
+    to the same table.  Rows are first gathered by partition, with large
+    partitions split, so the number of files follows the amount of data.
     """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(f"`{c}`") for c in partition_by])
     writer = df.write.mode("overwrite")
     if replace_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -22,16 +22,15 @@ def read_headed_csv(spark: SparkSession, path: str, schema: StructType, sep: str
     """Read headed text files, repair the header names and conform to ``schema``.
 
     Empty fields and the text ``NA`` are missing; other values are kept as
-    given, without trimming.
+    given, without trimming.  Quoted fields may hold separators, line breaks
+    and doubled quotes.  All files must have the same columns in the same
+    order; reading one that differs fails instead of mixing up its columns.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("sep", sep)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    options = {
+        "header": True, "sep": sep, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    }
+    header = spark.read.options(**options).csv(path).schema
+    raw = spark.read.options(**options, enforceSchema=False).schema(header).csv(path)
     named = raw.toDF(*[repair_name(c) for c in raw.columns])
     cleaned = named.select(
         *[

@@ -1,11 +1,11 @@
 """Merging patient-list deliveries into one current row per key.
 
-The target table is partitioned by snapshot date.  A batch only touches the
-partitions of its own dates: those partitions are read, unioned with the
-batch, reduced to the row with the latest load per key (then the larger
-size), pinned with a checkpoint so the write no longer reads the target,
-and written back with partition overwrite.  Re-applying a batch gives the
-same rows, and a stopped write leaves the previous partitions in place.
+The target table is partitioned by snapshot date.  A batch only touches its
+own dates: their current rows are read, unioned with the batch, reduced to the
+latest load per key (then the larger size) and written as new versions of
+those dates.  Readers switch to them in one commit, so a stop at any moment
+leaves the earlier rows in place, and applying a batch again gives the same
+rows.
 
 Deliveries arrive as files; ``merge_delivery_stream`` runs the merge for
 every new file through Structured Streaming, so restarts resume from the
@@ -16,18 +16,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from listpanel.operators.best import best_per_key
 from listpanel.session import pin
 from listpanel.sources.schemas import PATIENT_LIST
-from listpanel.sources.sinks import write_table
 from listpanel.sources.tables import conform
+from listpanel.sources.versions import commit, read_current_rows, write_rows
 
 KEY = ["GP_Practice_Code", "Effective_Snapshot_Date", "Age", "SEX"]
 PARTITION = "Effective_Snapshot_Date"
 COLUMNS = [f.name for f in PATIENT_LIST.fields]
-MAX_BROADCAST_DATES = 100_000
 # Delivery files merged per micro-batch; several deliveries merge in one batch
 # to the same table as one by one, since the latest load per key wins.
 FILES_PER_BATCH = 1000
@@ -35,31 +32,21 @@ FILES_PER_BATCH = 1000
 
 def current_rows(deliveries: DataFrame) -> DataFrame:
     """One row per key (null age is one key value): latest ``Load_Ts``, then larger ``Size``."""
-    rows = conform(deliveries, PATIENT_LIST).select(*COLUMNS)
-    return best_per_key(rows, KEY, [("Load_Ts", True), ("Size", True)])
-
-
-def _read_target(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return conform(spark.read.parquet(target), PATIENT_LIST).select(*COLUMNS)
-    except AnalysisException:
-        return None
+    # Compared as they are, load times keep their order whatever the session's time zone.
+    best = conform(deliveries, PATIENT_LIST).groupBy(*KEY).agg(F.max(F.struct("Load_Ts", "Size")).alias("best"))
+    return best.select(*KEY, "best.Size", "best.Load_Ts").select(*COLUMNS)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Merge one delivery batch into the table at ``target``."""
     rows = conform(batch, PATIENT_LIST).select(*COLUMNS)
-    existing = _read_target(spark, target)
+    existing = read_current_rows(spark, target, PARTITION)
     if existing is not None:
-        # One row per snapshot date in the batch; broadcast only when counted small,
-        # so the target is filtered where it is read instead of being shuffled.
-        dates = rows.select(PARTITION).distinct()
-        if dates.count() <= MAX_BROADCAST_DATES:
-            dates = F.broadcast(dates)
-        touched = existing.join(dates, PARTITION, "left_semi")
-        rows = touched.unionByName(rows)
+        touched = existing.select(*COLUMNS).join(rows.select(PARTITION).distinct(), PARTITION, "left_semi")
+        rows = conform(touched, PATIENT_LIST).select(*COLUMNS).unionByName(rows)
     merged = pin(current_rows(rows))
-    write_table(merged, target, partition_by=[PARTITION], replace_partitions=True)
+    version = write_rows(merged, target, [PARTITION])
+    commit(merged.select(PARTITION), target, version)
 
 
 def merge_delivery_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
@@ -79,4 +66,5 @@ def merge_delivery_stream(spark: SparkSession, source_dir: str, target: str, che
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return conform(spark.read.parquet(target), PATIENT_LIST).select(*COLUMNS)
+    """The merged table: one row per key."""
+    return conform(read_current_rows(spark, target, PARTITION), PATIENT_LIST).select(*COLUMNS)

@@ -1,0 +1,66 @@
+"""Tables whose parts are replaced without deleting anything.
+
+A write adds its rows in a folder of their own and then one small commit that
+names the parts they stand for (a delivery, a snapshot date).  Readers take
+each part from the last commit that names it.  A write that stops before its
+commit leaves files that no reader looks at, and the rows it was to replace
+are still there, so it can simply run again.
+
+Layout: ``<path>/rows/version=<id>/...`` and ``<path>/commits``.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listpanel.sources.sinks import write_table
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    """All commits, or None where nothing has been written yet; any other failure is raised."""
+    try:
+        return spark.read.schema("part string, sequence long, version string").parquet(posixpath.join(path, "commits"))
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def write_rows(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """Add rows that no reader sees yet; returns their version."""
+    version = f"v{uuid.uuid4().hex}"  # the letter keeps it from being read back as a number
+    write_table(df, posixpath.join(path, "rows", f"version={version}"), partition_by=partition_by)
+    return version
+
+
+def commit(parts: DataFrame, path: str, version: str) -> None:
+    """Make ``version`` the current rows of every part in the one column of ``parts``."""
+    spark = parts.sparkSession
+    earlier = _commits(spark, path)
+    last = earlier.agg(F.max("sequence")).first()[0] if earlier is not None else None
+    rows = parts.select(F.col(parts.columns[0]).cast("string").alias("part"), F.lit((last or 0) + 1).cast("long").alias("sequence"), F.lit(version).alias("version"))
+    # One file, so that the commit appears as a whole.
+    rows.distinct().coalesce(1).write.mode("append").parquet(posixpath.join(path, "commits"))
+
+
+def read_current_rows(spark: SparkSession, path: str, part: str | None = None) -> DataFrame | None:
+    """The current rows, or None if nothing has been committed.
+
+    ``part`` names the column that holds a row's part.  Without it, all rows
+    of one version belong to one part.
+    """
+    commits = _commits(spark, path)
+    if commits is None:
+        return None
+    current = commits.groupBy("part").agg(F.max_by("version", "sequence").alias("version"))
+    rows = spark.read.option("basePath", posixpath.join(path, "rows")).parquet(posixpath.join(path, "rows"))
+    on = rows["version"] == current["version"]
+    if part is not None:
+        on &= rows[part].cast("string").eqNullSafe(current["part"])
+    return rows.join(current, on, "left_semi").drop("version")

@@ -1,17 +1,17 @@
 """Sources and sinks: round trips, reruns and restarts on small rows built here."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from listpanel.sources.ingest import ingest_patient_list, read_published
+from listpanel.operators.best import best_per_key
+from listpanel.sources.ingest import ingest_patient_list, read_published, read_quarantine
 from listpanel.sources.jdbc import jdbc_scan
 from listpanel.sources.schemas import AREA_CROSSWALK, PATIENT_LIST, PRACTICE_CATCHMENT
 from listpanel.sources.tables import SchemaError, conform
 from listpanel.sources.text import read_headed_csv, repair_name
-from listpanel.sources.upsert import merge_batch, read_current
+from listpanel.sources.upsert import current_rows, merge_batch, read_current
 from listpanel.streaming.catchment_totals import current_totals, run_totals_stream
 from tests.conftest import assert_same_rows
 
@@ -36,17 +36,62 @@ def raw_patients(spark):
 
 def test_ingest_quarantines_and_reruns_to_same_table(spark, tmp_path):
     raw = raw_patients(spark)
-    table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
-    ingest_patient_list(raw, table, quarantine)
-    first = read_published(spark, table, PATIENT_LIST, extra=["extra"]).collect()
-    assert len(first) == 4
+    table = str(tmp_path / "t")
+    ingest_patient_list(raw, table, "october")
+    first = read_published(spark, table, PATIENT_LIST).collect()
     assert sorted(r.SEX for r in first) == ["Male ", "Male ", "Unknown", "female"]
-    reasons = sorted(r.reason for r in spark.read.parquet(quarantine).collect())
-    assert reasons == ["missing GP_Practice_Code", "missing SEX", "negative Size", "unreadable Age", "unreadable Age"]
-    ingest_patient_list(raw, table, quarantine)
-    assert_same_rows([tuple(r) for r in read_published(spark, table, PATIENT_LIST, extra=["extra"]).collect()],
-                     [tuple(r) for r in first])
-    assert os.path.isdir(os.path.join(table, "Effective_Snapshot_Date=2025-10-01"))
+    assert first[0].asDict().keys() == {*PATIENT_LIST.names, "extra"}
+    reasons = ["missing GP_Practice_Code", "missing SEX", "negative Size", "unreadable Age", "unreadable Age"]
+    assert sorted(r.reason for r in read_quarantine(spark, table).collect()) == reasons
+    ingest_patient_list(raw, table, "october")
+    assert_same_rows([tuple(r) for r in read_published(spark, table, PATIENT_LIST).collect()], [tuple(r) for r in first])
+    assert sorted(r.reason for r in read_quarantine(spark, table).collect()) == reasons
+
+
+def test_late_and_corrected_deliveries_keep_the_rows_of_others(spark, tmp_path):
+    table = str(tmp_path / "t")
+
+    def load(delivery, *rows):
+        made = [("A1", D(2025, 10, 1), age, "Male", size, T(2025, 10, 5)) for age, size in rows]
+        ingest_patient_list(spark.createDataFrame(made, PATIENT_LIST), table, delivery)
+        return sorted(r.Size for r in read_published(spark, table, PATIENT_LIST).collect()), read_quarantine(spark, table).count()
+
+    assert load("first", ("5", 1), ("bad", 2)) == ([1], 1)
+    assert load("late", ("5", 10)) == ([1, 10], 1)
+    assert load("late", ("5", 10)) == ([1, 10], 1)
+    assert load("first", ("5", 1), ("6", 2)) == ([1, 2, 10], 0)
+
+
+def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "target")
+    old, new = (spark.createDataFrame([("A1", D(2025, 10, 1), "5", "Male", n, T(2025, 10, n))], PATIENT_LIST) for n in (3, 4))
+    merge_batch(spark, old, target)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr("listpanel.sources.upsert.commit", stop)
+        with pytest.raises(RuntimeError):
+            merge_batch(spark, new, target)
+    assert [r.Size for r in read_current(spark, target).collect()] == [3]
+    merge_batch(spark, new, target)
+    assert [r.Size for r in read_current(spark, target).collect()] == [4]
+
+
+def test_latest_load_wins_across_a_clock_change(spark):
+    """On 29 March 2026 London clocks skip from 01:00 to 02:00, so 01:30 has no place of its own there."""
+    rows = [("A1", "2026-03-29 01:30:00", 1), ("A1", "2026-03-29 02:15:00", 2)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        df = spark.createDataFrame(rows, "k string, at string, Size long").withColumn("Load_Ts", F.col("at").cast("timestamp_ntz"))
+        assert best_per_key(df.drop("at"), ["k"], [("Load_Ts", True)]).first().Size == 2
+        full = df.select(F.col("k").alias("GP_Practice_Code"), F.lit(D(2026, 3, 1)).alias("Effective_Snapshot_Date"), F.lit("5").alias("Age"),
+                         F.lit("Male").alias("SEX"), "Size", "Load_Ts")
+        assert current_rows(full).first().Size == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_conform_reports_missing_columns(spark):
@@ -198,3 +243,26 @@ def test_read_written_keeps_types_without_partition_inference(spark, tmp_path):
         assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()])
     finally:
         spark.conf.set(key, before)
+
+
+def test_csv_reads_quotes_line_breaks_and_spaces_and_refuses_another_column_order(spark, tmp_path):
+    path = tmp_path / "lookup"
+    path.mkdir()
+    (path / "a.csv").write_text('LSOA11CD,LSOA21CD,LSOA21NM,CHGIND\nE1, E2 ,"The ""old"", town",U\nE3,E4,"two\nlines",S\n', encoding="utf-8")
+    got = [tuple(r) for r in read_headed_csv(spark, str(path), AREA_CROSSWALK).collect()]
+    assert_same_rows(got, [("E1", " E2 ", 'The "old", town', "U"), ("E3", "E4", "two\nlines", "S")])
+    (path / "b.csv").write_text("LSOA21CD,LSOA11CD,LSOA21NM,CHGIND\nE5,E6,x,U\n", encoding="utf-8")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_headed_csv(spark, str(path), AREA_CROSSWALK).collect()
+
+
+def test_partitioned_files_do_not_grow_with_the_tasks(spark, tmp_path):
+    from listpanel.sources.sinks import write_table
+
+    df = spark.range(4000).withColumn("part", F.col("id") % 3)
+    counts = []
+    for tasks in (2, 40):
+        out = str(tmp_path / str(tasks))
+        write_table(df.repartition(tasks), out, partition_by=["part"])
+        counts.append(len(spark.read.parquet(out).inputFiles()))
+    assert counts == [3, 3]
