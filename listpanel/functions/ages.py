@@ -40,7 +40,7 @@ def age_strict(age: Column) -> Column:
     Anything else (``' 5'``, ``'4.5'``, ``'-3'``, ``'95'`` written with a sign)
     is null, so it falls in no band but still counts in totals.
     """
-    digits = age.rlike(r"^[0-9]+$")
+    digits = age.rlike(r"^[0-9]+\z")
     return F.when(age == F.lit(TOP_CODED_AGE), F.lit(95)).when(digits, age.try_cast("int"))
 
 
@@ -51,9 +51,9 @@ def age_lenient(age: Column) -> Column:
     or ``'unknown'`` give null.
     """
     stripped = F.trim(F.regexp_replace(age, r"^([^+]*)\+", "$1"))
-    # The text is referenced once, so the pattern runs once per row; the
-    # second cast truncates toward zero and turns NaN or infinity into null.
-    return stripped.try_cast("double").try_cast("int")
+    # The cast alone would also read "5d", "0x1p3" and "NaN" as numbers.
+    number = F.regexp_extract(stripped, r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z", 0)
+    return number.try_cast("double").try_cast("int")
 
 
 def band_of(age: Column, bands) -> Column:

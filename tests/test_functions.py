@@ -27,6 +27,11 @@ def test_period_key_rejects_unknown(spark):
         period_key(F.col("d"), "weekly")
 
 
+def test_age_lenient_reads_decimal_numbers_only(spark):
+    got = one_col(spark, ["5d", "0x1p3", "5f", "1e1", "5\n", ".5", "5.", "+5"], "string", age_lenient)
+    assert got == [None, None, None, 10, None, 0, 5, 5]
+
+
 def test_age_lenient(spark):
     got = one_col(spark, ["90+", "", "All Ages", "4.7", "9+0+", "90 +", " 12 ", "unknown", None, "-4.7", "NaN"], "string", age_lenient)
     assert got == [90, None, None, 4, None, 90, 12, None, None, -4, None]
