@@ -36,3 +36,10 @@ def range_label(prefix: str, number: Column, lo: Column, hi: Column) -> Column:
 def leading_number(text: Column) -> Column:
     """First run of digits after a letter prefix, such as 10 from ``D10 (...)``."""
     return F.regexp_extract(text, r"^[^0-9]*([0-9]+)", 1).try_cast("int")
+
+
+def stated_number(text: Column) -> Column:
+    """The number that a printed figure states, such as -1234.5 for ``-1,234.5``; null if it states none."""
+    printed = r"^\s*([+-]?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)?(\.[0-9]+|\.)?([eE][+-]?[0-9]+)?)\s*\z"
+    value = F.regexp_replace(F.regexp_extract(text, printed, 1), ",", "").try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)

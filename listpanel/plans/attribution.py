@@ -267,14 +267,14 @@ def practice_deprivation_deciles(spark: SparkSession, tables_dir: str) -> DataFr
     return ranked.select("YEAR", "PRACTICE_CODE", "IMD_SCORE", "CUM_POP", "PROP", "IMD_DECILE")
 
 
-def patients_by_year(ranked: DataFrame) -> DataFrame:
-    return ranked.groupBy("YEAR").agg(
+def patients_by_year(scores: DataFrame) -> DataFrame:
+    return scores.groupBy("YEAR").agg(
         F.coalesce(F.sum("total_pat_in_practice"), F.lit(0).cast("long")).alias("TOTAL_PATIENTS")
     )
 
 
 def patients_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return patients_by_year(practice_deprivation_quintiles(spark, tables_dir))
+    return patients_by_year(practice_deprivation(spark, tables_dir))
 
 
 def practices_by_quintile(ranked: DataFrame) -> DataFrame:

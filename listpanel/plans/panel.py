@@ -136,13 +136,14 @@ def payment_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pinned_payment_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``payment_panel`` materialised once in the shared folder (a reliable checkpoint).
+    """List sizes and payments per practice and month, materialised once in the shared folder.
 
     Payment deciles read the panel three times (the baseline month, the
-    ranking input and the final join); pinning it aggregates the patient list
-    once instead of three times.
+    ranking input and the final join); pinning what they use of it aggregates
+    the patient list once instead of three times.
     """
-    return pin(payment_panel(spark, tables_dir))
+    panel = with_payments(practice_panel(read_table(spark, tables_dir, "patient_list")), read_table(spark, tables_dir, "practice_payments"), "_paid")
+    return pin(panel.select(ENTITY, "Period", "Total_Size", "Metric_Value", "_paid"))
 
 
 def attach_cohorts(panel: DataFrame, cohorts: DataFrame) -> DataFrame:
@@ -171,4 +172,7 @@ def approx_decile_bounds(values: DataFrame, value_col: str = "Payment", buckets:
 
 
 def payment_decile_bounds_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_decile_bounds(baseline_payments(pinned_payment_panel(spark, tables_dir)))
+    """Cut points of the payment deciles; of the patient list, only who was there when is read."""
+    d = F.col("Effective_Snapshot_Date")
+    months = read_table(spark, tables_dir, "patient_list").where(d >= F.lit(as_date(PANEL_START))).select(ENTITY, d.alias("Period")).distinct()
+    return approx_decile_bounds(baseline_payments(with_payments(months, read_table(spark, tables_dir, "practice_payments"), "_paid")))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
+from listpanel.functions.text import stated_number
 from listpanel.sources.tables import conform
 
 MISSING_TEXT = "NA"
@@ -18,26 +20,31 @@ def repair_name(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_]", "_", name)
 
 
-def read_headed_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+def read_headed_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",", printed_numbers: Sequence[str] = ()) -> DataFrame:
     """Read headed text files, repair the header names and conform to ``schema``.
 
-    Empty fields and the text ``NA`` are missing; other values are kept as
-    given, without trimming.  Quoted fields may hold separators, line breaks
-    and doubled quotes.  All files must have the same columns in the same
-    order; reading one that differs fails instead of mixing up its columns.
+    Columns are matched by each file's own header, whatever their order; a
+    file that lacks one of the first file's columns fails.  Empty fields and
+    the text ``NA`` are missing; other values are kept as given, without
+    trimming.  Quoted fields may hold separators, line breaks and doubled
+    quotes.  Columns in ``printed_numbers`` are written for readers, with
+    thousands separators; text that states no number is missing there.
     """
-    options = {
-        "header": True, "sep": sep, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-    }
-    header = spark.read.options(**options).csv(path).schema
-    raw = spark.read.options(**options, enforceSchema=False).schema(header).csv(path)
-    named = raw.toDF(*[repair_name(c) for c in raw.columns])
-    cleaned = named.select(
-        *[
-            F.when((F.col(f"`{c}`") == F.lit(MISSING_TEXT)) | (F.col(f"`{c}`") == F.lit("")), F.lit(None).cast(StringType()))
-            .otherwise(F.col(f"`{c}`"))
-            .alias(c)
-            for c in named.columns
-        ]
+    lines = (
+        spark.read.options(sep=sep, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
     )
-    return conform(cleaned, schema)
+    cells = F.array(*[F.col(c) for c in lines.columns])
+    rows = lines.select(cells.alias("cells"), F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    # A file is read by one task, so its first line has its smallest number.  One small row per file.
+    headers = rows.groupBy("file").agg(F.min_by("cells", "line").alias("header"))
+    names = [n for n in headers.orderBy("file").first()["header"] if n is not None]
+    matched = rows.join(headers, "file").where(~F.col("cells").eqNullSafe(F.col("header")))
+
+    def value(name: str) -> Column:
+        place = F.array_position("header", F.lit(name))
+        found = F.when(place > 0, F.get("cells", (place - 1).cast("int"))).otherwise(F.raise_error(F.concat(F.lit(f"no column {name} in the header of "), "file")))
+        text = F.when(~found.isin(MISSING_TEXT, ""), found)
+        return (stated_number(text) if repair_name(name) in printed_numbers else text).alias(repair_name(name))
+
+    return conform(matched.select(*[value(n) for n in names]), schema)

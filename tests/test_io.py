@@ -245,14 +245,17 @@ def test_read_written_keeps_types_without_partition_inference(spark, tmp_path):
         spark.conf.set(key, before)
 
 
-def test_csv_reads_quotes_line_breaks_and_spaces_and_refuses_another_column_order(spark, tmp_path):
+def test_csv_reads_quotes_line_breaks_spaces_and_any_column_order(spark, tmp_path):
     path = tmp_path / "lookup"
     path.mkdir()
     (path / "a.csv").write_text('LSOA11CD,LSOA21CD,LSOA21NM,CHGIND\nE1, E2 ,"The ""old"", town",U\nE3,E4,"two\nlines",S\n', encoding="utf-8")
     got = [tuple(r) for r in read_headed_csv(spark, str(path), AREA_CROSSWALK).collect()]
     assert_same_rows(got, [("E1", " E2 ", 'The "old", town', "U"), ("E3", "E4", "two\nlines", "S")])
-    (path / "b.csv").write_text("LSOA21CD,LSOA11CD,LSOA21NM,CHGIND\nE5,E6,x,U\n", encoding="utf-8")
-    with pytest.raises(Exception, match="(?i)header"):
+    (path / "b.csv").write_text("LSOA21CD,LSOA11CD,CHGIND,LSOA21NM\nE6,E5,U,x\n", encoding="utf-8")
+    both = [tuple(r) for r in read_headed_csv(spark, str(path), AREA_CROSSWALK).collect()]
+    assert_same_rows(both, [*got, ("E5", "E6", "x", "U")])
+    (path / "c.csv").write_text("LSOA21CD,LSOA11CD,other,LSOA21NM\nE6,E5,U,x\n", encoding="utf-8")
+    with pytest.raises(Exception, match="no column CHGIND"):
         read_headed_csv(spark, str(path), AREA_CROSSWALK).collect()
 
 

@@ -51,3 +51,11 @@ def test_attribution_date_bound_reaches_the_catchment_scan(spark):
     scan = [line for line in text.split("\n") if "practice_catchment.parquet" in line]
     assert scan and all("GreaterThanOrEqual(Effective_Snapshot_Date,2017-01-01)" in line for line in scan)
     assert all("Load_Ts" not in line.split("ReadSchema:")[-1] for line in scan)
+
+
+def test_payment_bounds_read_only_codes_and_dates_of_the_patient_list(spark):
+    from listpanel.plans import panel
+
+    plan = plan_text(panel.payment_decile_bounds_approx(spark, tables_dir("sf0.001")))
+    reads = [line for line in plan.split("\n") if "patient_list" in line]
+    assert reads and all("ReadSchema: struct<GP_Practice_Code:string,Effective_Snapshot_Date:date>" in r for r in reads)
