@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpanel.functions.bands import decile_to_quintile
@@ -146,59 +146,44 @@ def catchment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shares_of(read_table(spark, tables_dir, "practice_catchment"))
 
 
-def area_shares(catchment: DataFrame, since: int = SHARES_SINCE, month: int = SHARES_MONTH) -> DataFrame:
-    """Per practice, year and home area: the area's share ``pc`` of the practice-year total.
-
-    The same shares as ``shares_of`` summed over the rows of each area, from
-    one scan: rows are reduced to practice-area-year with a partial
-    aggregation first, and the yearly total is a window over that reduced
-    table.  A practice has at most one reduced row per area, so a window
-    group is bounded by the number of areas however many rows it holds.
-    """
+def area_patients(catchment: DataFrame, since: int = SHARES_SINCE, month: int = SHARES_MONTH) -> DataFrame:
+    """Patients per practice, year and home area (``GP_POP``), from the snapshots that ``shares_of`` uses."""
     d = F.col("Effective_Snapshot_Date")
     rows = catchment.where(year_from(d, since) & (F.month(d) == month))
-    pair = rows.groupBy(
+    return rows.groupBy(
         F.year(d).alias("YEAR"), F.col("GP_Practice_Code").alias("PRACTICE_CODE"), F.col("LSOA_Code").alias("LSOA_CODE")
     ).agg(F.sum("Size").alias("GP_POP"))
-    total = F.coalesce(F.sum("GP_POP").over(Window.partitionBy("YEAR", "PRACTICE_CODE")), F.lit(0).cast("long"))
-    pair = pair.withColumn("total_pat_in_practice", total)
-    return pair.select(
-        "YEAR",
-        "PRACTICE_CODE",
-        "LSOA_CODE",
-        "total_pat_in_practice",
-        F.try_divide(F.col("GP_POP").cast("double"), F.col("total_pat_in_practice").cast("double")).alias("pc"),
-    )
 
 
-def attribute_scores(shares: DataFrame, rebased: DataFrame, population_bands: DataFrame) -> DataFrame:
-    """Per practice and year, the area score weighted by share times residents.
+def attribute_scores(patients: DataFrame, rebased: DataFrame, population_bands: DataFrame) -> DataFrame:
+    """Per practice and year, the area score weighted by share of patients times residents.
 
-    ``shares`` holds ``YEAR, PRACTICE_CODE, LSOA_CODE, pc, total_pat_in_practice``
-    per catchment row (``shares_of``) or per practice-area-year (``area_shares``).
+    ``patients`` holds ``YEAR, PRACTICE_CODE, LSOA_CODE, GP_POP``.  Scores and
+    residents are joined into one small table of areas first, so the practice
+    rows, the largest table here, are joined once.  A practice's total counts
+    all its areas; practices without any scored area are left out, and one
+    without patients has a null score.
     """
-    # The patient total is constant per practice-year, so it rides through the
-    # joins as a max; every practice in the result kept at least one area.
-    pair = shares.groupBy("YEAR", "PRACTICE_CODE", "LSOA_CODE").agg(
-        F.sum("pc").alias("_pc"), F.max("total_pat_in_practice").alias("_patients")
-    )
-    residents = population_bands.groupBy(F.col("LSOA_CODE").alias("_a"), F.col("YEAR").alias("_ay")).agg(
-        F.sum("TOTAL_POP").alias("_pop")
+    residents = population_bands.groupBy(F.col("LSOA_CODE").alias("_a"), F.col("YEAR").alias("_y")).agg(
+        F.sum("TOTAL_POP").cast("double").alias("_pop")
     )
     scores = rebased.where(F.col("LSOA_DATE") == 2021).select(F.col("LSOA_CODE").alias("_s"), "IMD_SCORE")
-    j = pair.join(scores, pair["LSOA_CODE"] == scores["_s"], "inner")
-    j = j.join(residents, (j["LSOA_CODE"] == residents["_a"]) & (j["YEAR"] == residents["_ay"]), "inner")
-    w = F.col("_pc") * F.col("_pop").cast("double")
+    areas = residents.join(scores, F.col("_a") == F.col("_s")).drop("_s")
+    j = patients.select("YEAR", "PRACTICE_CODE", "LSOA_CODE", "GP_POP").join(
+        areas, (F.col("LSOA_CODE") == F.col("_a")) & (F.col("YEAR") == F.col("_y")), "left"
+    )
+    w = F.col("GP_POP") * F.col("_pop")
     per = j.groupBy("YEAR", "PRACTICE_CODE").agg(
-        F.coalesce(F.sum(w * F.col("IMD_SCORE")), F.lit(0.0)).alias("_num"),
-        F.coalesce(F.sum(w), F.lit(0.0)).alias("total_weighted_pop"),
-        F.max("_patients").alias("total_pat_in_practice"),
+        F.sum(w * F.col("IMD_SCORE")).alias("_num"),
+        F.sum(w).alias("_den"),
+        F.coalesce(F.sum("GP_POP"), F.lit(0).cast("long")).alias("total_pat_in_practice"),
+        F.count("_a").alias("_matched"),
     )
-    return per.select(
+    return per.where("_matched > 0").select(
         "YEAR",
         "PRACTICE_CODE",
-        F.try_divide(F.col("_num"), F.col("total_weighted_pop")).alias("IMD_SCORE"),
-        "total_weighted_pop",
+        F.try_divide(F.coalesce("_num", F.lit(0.0)), F.col("_den")).alias("IMD_SCORE"),
+        F.coalesce(F.try_divide(F.col("_den"), F.col("total_pat_in_practice").cast("double")), F.lit(0.0)).alias("total_weighted_pop"),
         "total_pat_in_practice",
     )
 
@@ -206,9 +191,9 @@ def attribute_scores(shares: DataFrame, rebased: DataFrame, population_bands: Da
 def _practice_scores(spark, tables_dir):
     # Attribution uses only the rebased scores, not their area quintiles.
     rebased = rebased_sums(area_scores(read_table(spark, tables_dir, "area_deprivation")), _weights(spark, tables_dir))
-    shares = area_shares(read_table(spark, tables_dir, "practice_catchment"))
+    patients = area_patients(read_table(spark, tables_dir, "practice_catchment"))
     bands = population_by_band(read_table(spark, tables_dir, "area_population"))
-    return attribute_scores(shares, rebased, bands)
+    return attribute_scores(patients, rebased, bands)
 
 
 def practice_deprivation(spark: SparkSession, tables_dir: str) -> DataFrame:

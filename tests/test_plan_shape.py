@@ -59,3 +59,12 @@ def test_payment_bounds_read_only_codes_and_dates_of_the_patient_list(spark):
     plan = plan_text(panel.payment_decile_bounds_approx(spark, tables_dir("sf0.001")))
     reads = [line for line in plan.split("\n") if "patient_list" in line]
     assert reads and all("ReadSchema: struct<GP_Practice_Code:string,Effective_Snapshot_Date:date>" in r for r in reads)
+
+
+def test_attribution_joins_the_practice_rows_once_and_without_a_window(spark):
+    from listpanel.plans import attribution
+
+    plan = attribution.practice_deprivation(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+    above = plan.split("practice_catchment")[0] if "practice_catchment" in plan else plan.split("GP_Practice_Code")[0]
+    assert above.count("Join LeftOuter") + above.count("Join RightOuter") == 1

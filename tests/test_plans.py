@@ -168,7 +168,7 @@ def test_catchment_shares_sum_to_one(spark):
     assert {r.total_pat_in_practice for r in out} == {5}
 
 
-def test_area_shares_equal_row_shares_summed_per_area(spark):
+def test_attribution_equals_the_shares_of_single_rows(spark):
     from listpanel.sources.schemas import PRACTICE_CATCHMENT
 
     t = dt.datetime(2021, 1, 1)
@@ -177,17 +177,23 @@ def test_area_shares_equal_row_shares_summed_per_area(spark):
             ("Z9", "E1", "Male", D(2021, 10, 1), 4, t), ("Y1", "E1", "Male", D(2020, 10, 1), 0, t),  # a practice of 0
             ("Z9", "E1", "Male", D(2020, 4, 1), 100, t), ("Z9", "E3", "Male", D(2016, 10, 1), 7, t)]
     catchment = spark.createDataFrame(rows, PRACTICE_CATCHMENT)
-    by_row = A.shares_of(catchment).groupBy("YEAR", "PRACTICE_CODE", "LSOA_CODE").agg(
-        F.sum("pc").alias("pc"), F.max("total_pat_in_practice").alias("total_pat_in_practice")
-    )
-    got = {(r.YEAR, r.PRACTICE_CODE, r.LSOA_CODE): (r.pc, r.total_pat_in_practice) for r in A.area_shares(catchment).collect()}
-    want = {(r.YEAR, r.PRACTICE_CODE, r.LSOA_CODE): (r.pc, r.total_pat_in_practice) for r in by_row.collect()}
-    assert got.keys() == want.keys() == {(2020, "Z9", "E1"), (2020, "Z9", "E2"), (2021, "Z9", "E1"), (2020, "Y1", "E1")}
-    for k, (pc, total) in want.items():
-        assert got[k][1] == total
-        assert (got[k][0] is None and pc is None) or got[k][0] == pytest.approx(pc)
-    assert got[(2020, "Z9", "E1")] == (pytest.approx(5 / 7), 7)
-    assert got[(2020, "Y1", "E1")] == (None, 0)
+    rebased = spark.createDataFrame([("E1", 10.0, 2021), ("E2", 40.0, 2021)], "LSOA_CODE string, IMD_SCORE double, LSOA_DATE int")
+    people = {("E1", 2020): 100, ("E2", 2020): 300, ("E1", 2021): 50}
+    bands = spark.createDataFrame([(a, y, "MALE", "0_4", n) for (a, y), n in people.items()],
+                                  "LSOA_CODE string, YEAR int, SEX string, AGE_GROUP string, TOTAL_POP bigint")
+    got = {(r.YEAR, r.PRACTICE_CODE): r for r in A.attribute_scores(A.area_patients(catchment), rebased, bands).collect()}
+    assert got.keys() == {(2020, "Z9"), (2021, "Z9"), (2020, "Y1")}
+    score = {"E1": 10.0, "E2": 40.0}
+    weights = {}
+    for r in A.shares_of(catchment).collect():
+        weights.setdefault((r.YEAR, r.PRACTICE_CODE), []).append((r.LSOA_CODE, (r.pc or 0) * people[r.LSOA_CODE, r.YEAR], r.total_pat_in_practice))
+    for key, parts in weights.items():
+        total = sum(w for _, w, _ in parts)
+        assert got[key].total_weighted_pop == pytest.approx(total)
+        assert got[key].total_pat_in_practice == parts[0][2]
+        if total:
+            assert got[key].IMD_SCORE == pytest.approx(sum(score[a] * w for a, w, _ in parts) / total)
+    assert got[2020, "Y1"].IMD_SCORE is None
 
 
 def test_format_change_table(spark):
