@@ -158,7 +158,7 @@ def write_token_files(docs: DataFrame, out: str, tokenizer: str, end_id: int = 2
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, size=ENCODE_BYTES):
+        for block in blocks(batches, size=2 * ENCODE_BYTES):
             ids, offsets = encoder(tokenizer, end_id).encode(block.column(1))
             tokens = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([block.column(0), tokens], ["doc_id", "tokens"])
