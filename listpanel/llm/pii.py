@@ -28,7 +28,8 @@ CUED_KINDS = ("login", "account", "secret")
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMERIC = {
-    "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    # No address begins inside a run of digits; saying so keeps long runs cheap.
+    "ip": re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
@@ -75,7 +76,8 @@ def passes_luhn(digits: str) -> bool:
 
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        parts = [p.lstrip("0") or "0" for p in found.split(".")]
+        return all(len(p) <= 3 and int(p) <= 255 for p in parts)
     digits = "".join(c for c in found if c in "0123456789")
     if kind == "card":
         return 13 <= len(digits) <= 19 and passes_luhn(digits)
@@ -117,9 +119,9 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
         elif kind == "key id":
             if m := _KEY_ID.match(text, last - size + 1):
                 spans["secret"].append(m.span())
-        else:
+        elif not spans[kind] or last + 1 >= spans[kind][-1][1]:
             pattern = {"login": _LOGIN, "account": _ACCOUNT, "secret": _SECRET}[kind]
-            if (m := pattern.match(text, last + 1)) and (not spans[kind] or m.start() >= spans[kind][-1][1]):
+            if m := pattern.match(text, last + 1):
                 spans[kind].append((m.start(), m.end() - 1) if kind == "login" else m.span(1))
     return spans
 
