@@ -130,8 +130,12 @@ def read_notices(text: str) -> tuple[int, list[tuple[int, str]], set[str], float
         found.append((index, index + phrase.count(" ") + 1, phrase))
     places = [(i, BASE_PHRASES[p]) for i, _, p in found if p in BASE_PHRASES]
     # "cc by nc" also holds "cc by": only the longer of two nested notices speaks.
-    whole = [p for i, j, p in found if p != TAG and not any(a <= i and j <= b and b - a > j - i for a, b, _ in found)]
-    named = {BASE_PHRASES.get(p) or OTHER_PHRASES[p] for p in whole}
+    whole, reach = set(), 0
+    for _, end, phrase in sorted(found, key=lambda f: (f[0], -f[1])):
+        if end > reach:
+            whole.add(phrase)
+            reach = end
+    named = {BASE_PHRASES.get(p) or OTHER_PHRASES[p] for p in whole - {TAG}}
     values = [FREEDOM[x] for x in named]
     labels = named | {x for _, x in places}
     if f" {TAG} " in line:
