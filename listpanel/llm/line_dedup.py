@@ -29,7 +29,7 @@ WINDOW = 3
 #: A line ends after a word whose hash no word within this many on either side undercuts.
 REACH = 3
 #: Shorter repeated passages, such as a single common sentence, stay.
-MIN_BYTES = 200
+MIN_BYTES = 150
 
 
 def line_starts(words: Words, reach: int = REACH) -> np.ndarray:
