@@ -122,6 +122,20 @@ def test_repeated_passages_stay_in_the_first_document_only(spark):
     assert all(r.row == "own" for r in got.values())
 
 
+def test_passages_of_51_words_are_cut_wherever_they_stand(spark):
+    rnd = random.Random(10)
+    texts = []
+    for _ in range(300):
+        passage = prose(rnd, 51)
+        for _ in range(2):
+            own = prose(rnd, 90)
+            at = rnd.randint(0, 90)
+            texts.append(" ".join([*own[:at], *passage, *own[at:]]))
+    got = {r.doc_id: r.removed_bytes for r in line_dedup.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert not any(got[i] for i in range(0, 600, 2))
+    assert sum(got[i] > 0 for i in range(1, 600, 2)) >= 297
+
+
 def test_equal_rows_lose_nothing_to_each_other(spark):
     text = " ".join(prose(random.Random(9), 100))
     docs = spark.createDataFrame([(1, text), (1, text), (None, "x")], "doc_id long, text string")

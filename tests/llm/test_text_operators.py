@@ -48,6 +48,14 @@ def test_personal_data_matches_plain_patterns(spark):
     assert collections.Counter(r.base_spans for r in got) == collections.Counter(want)
 
 
+def test_long_runs_of_digits_and_cues():
+    """Texts that would take minutes if each anchor read on to the end."""
+    n = 200_000
+    assert not any(pii.find_spans("1" * n).values())
+    assert pii.find_spans("0" * n + "1.2.3.4 is odd")["ip"] == [(0, n + 7)]
+    assert pii.find_spans("password=" * n)["secret"] == [(9, 9 * n)]
+
+
 def test_luhn_and_masking():
     assert pii.passes_luhn("4111111111111111") and not pii.passes_luhn("4111111111111112")
     assert pii.mask("to a.b@c.de or http://me:word@h.org, password=abcdefgh1") == "to [email] or http://[login], password=[secret]"
@@ -67,6 +75,11 @@ def test_licence_places_match_plain_search(spark):
     assert collections.Counter((r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in got) == collections.Counter(map(places, texts))
 
 
+def test_only_the_longer_of_nested_notices_speaks():
+    n_words, places, labels, value = licences.read_notices("CC BY-NC, or the GNU Lesser General Public License. " * 20_000)
+    assert (n_words, len(places), labels, value) == (200_000, 20_000, {"cc-by-nc", "gpl", "lgpl"}, 0.1)
+
+
 @pytest.mark.parametrize(
     "expression, value, labels",
     [
