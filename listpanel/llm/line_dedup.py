@@ -3,12 +3,13 @@
 Texts are read as lines, and every window of three consecutive lines is
 hashed.  A window that occurs more than once anywhere in the corpus is covered
 in all places but the first, and covered positions that meet become one
-passage, which is cut out.
+passage, which is cut out whatever its size.
 
 Text often runs on for hundreds of words without a line break, and the same
-passage can stand between different words in two documents.  Long lines are
-therefore folded after words chosen by their own content, about every seventh,
-so a repeated passage is folded alike wherever it stands.
+passage can stand between different words in two documents.  Runs of ``RUN``
+words are therefore compared too.  Of every ``CHOICE`` consecutive runs the one
+with the lowest hash is taken, so a repeated passage yields the same runs
+wherever it stands, and one of ``RUN + CHOICE - 1`` words yields at least one.
 """
 
 from __future__ import annotations
@@ -26,45 +27,61 @@ from listpanel.llm.words import NOT_SPACE, Words, blocks, mix, window_hashes, wo
 from listpanel.sources.tables import table_path
 
 WINDOW = 3
-#: A line ends after a word whose hash no word within this many on either side undercuts.
-REACH = 3
-#: Shorter repeated passages, such as a single common sentence, stay.
-MIN_BYTES = 150
+#: Words in a run; shorter repeated passages, such as a single common sentence, stay.
+RUN = 25
+#: Up to one word less than this can stay at either end of a passage found by its runs alone.
+CHOICE = 9
 
 
-def line_starts(words: Words, reach: int = REACH) -> np.ndarray:
-    """Index of the first word of every line: after a line break, and after a fold."""
+def lines_of(words: Words) -> Words:
+    """The lines that hold words, each up to the start of the next."""
     n = len(words.hash)
-    if not n:
-        return np.zeros(0, np.int64)
     line = np.searchsorted(np.flatnonzero(words.data == 10), words.start)
     new = np.ones(n, dtype=bool)
     new[1:] = (line[1:] != line[:-1]) | (words.doc[1:] != words.doc[:-1])
-    lowest = np.ones(n, dtype=bool)
-    for k in range(1, min(reach, n - 1) + 1):
-        same = words.doc[k:] == words.doc[:-k]
-        lowest[:-k] &= ~same | (words.hash[:-k] <= words.hash[k:])
-        lowest[k:] &= ~same | (words.hash[k:] <= words.hash[:-k])
-    new[1:] |= lowest[:-1]
-    return np.flatnonzero(new)
+    first = np.flatnonzero(new)
+    place = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
+    hashes = mix(np.add.reduceat(mix(words.hash + place.astype(np.uint64)), first))
+    return Words(words.data, words.offsets, words.doc[first], words.start[first], words.end[first], hashes)
+
+
+def lowest_of_each(hashes: np.ndarray, doc: np.ndarray, size: int) -> np.ndarray:
+    """Indexes of the lowest hash, the last of equal ones, among every ``size`` consecutive ones of a document."""
+    n = max(len(hashes) - size + 1, 0)
+    low, place = hashes[:n].copy(), np.zeros(n, np.int64)
+    for k in range(1, size):
+        lower = hashes[k : k + n] <= low
+        np.copyto(low, hashes[k : k + n], where=lower)
+        np.copyto(place, k, where=lower)
+    taken = np.zeros(len(hashes), dtype=bool)
+    taken[(np.arange(n) + place)[doc[:n] == doc[size - 1 :]]] = True
+    return np.flatnonzero(taken)
+
+
+def _places(parts: Words, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first byte and end byte of ``size`` parts from each of ``at``, with the white space after them."""
+    doc = parts.doc[at]
+    begin, text_end = parts.offsets[doc], parts.offsets[doc + 1]
+    after = np.append(parts.start, parts.offsets[-1])[np.minimum(at + size, len(parts.start))]
+    return doc, parts.start[at] - begin, np.minimum(after, text_end) - begin
 
 
-def line_windows(texts: pa.Array, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Document, hash, first byte and end byte of every window of lines; a shorter text is one window."""
+def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, hash, first byte and end byte of every window of lines and every chosen run of words.
+
+    A text of fewer lines is one window, so a copy of it is found whole.
+    """
     words = words_of(texts, NOT_SPACE)
-    first = line_starts(words)
-    if not len(first):
+    if not len(words.hash):
         return (np.zeros(0, np.int64),) * 4
-    place = np.arange(len(words.hash)) - np.repeat(first, np.diff(np.append(first, len(words.hash))))
-    hashes = mix(np.add.reduceat(mix(words.hash + place.astype(np.uint64)), first))
-    start = words.start[first]
-    text_end = words.offsets[1:][words.doc[first]]
-    end = np.minimum(np.append(start[1:], text_end[-1]), text_end)  # with the white space after the line
-    lines = Words(words.data, words.offsets, words.doc[first], start, end, hashes)
-    found, at = window_hashes(lines, size)
-    last = np.minimum(at + size, lines.first[1:][lines.doc[at]]) - 1
-    begin = words.offsets[lines.doc[at]]
-    return lines.doc[at], found.view(np.int64), start[at] - begin, end[last] - begin
+    lines = lines_of(words)
+    line_keys, line_at = window_hashes(lines, WINDOW)
+    run_keys, run_at = window_hashes(words, RUN)
+    chosen = lowest_of_each(run_keys, words.doc[run_at], CHOICE)
+    keys = np.concatenate([line_keys, run_keys[chosen]]).view(np.int64)
+    found = zip(_places(lines, line_at, WINDOW), _places(words, run_at[chosen], RUN))
+    doc, start, end = (np.concatenate(pair) for pair in found)
+    return doc, keys, start, end
 
 
 def _row_key(id_column: str) -> Column:
@@ -85,7 +102,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         for block in blocks(batches, column="text"):
             order = pc.sort_indices(block, sort_keys=[("id", "ascending"), ("row", "ascending")], null_placement="at_start")
             block = block.take(order)
-            doc, key, start, end = line_windows(block.column(1))
+            doc, key, start, end = text_windows(block.column(1))
             row = block.column(2).to_numpy()[doc]
             # np.unique finds the first place of each window; an equal row's same place isn't a repetition.
             _, first, which = np.unique(key, return_index=True, return_inverse=True)
@@ -107,19 +124,22 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return later.groupBy("row").agg(F.collect_set("span").alias("spans"))
 
 
-def _passages(spans: list[int] | None, min_bytes: int) -> list[tuple[int, int]]:
-    """Ranges merged where they meet; those of fewer than ``min_bytes`` are left out."""
+def _passages(spans: list[int] | None) -> list[tuple[int, int]]:
+    """Ranges merged where they meet."""
     out: list[list[int]] = []
     for a, b in sorted((s >> 32, s & 0xFFFFFFFF) for s in spans or ()):
         if out and a <= out[-1][1]:
             out[-1][1] = max(out[-1][1], b)
         else:
             out.append([a, b])
-    return [(a, b) for a, b in out if b - a >= min_bytes]
+    return [(a, b) for a, b in out]
+
 
+def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", removed: str = "removed_bytes") -> DataFrame:
+    """``docs`` with each repeated passage cut from all texts but the first that holds it.
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, id_column: str = "doc_id", removed: str = "removed_bytes") -> DataFrame:
-    """``docs`` with each repeated passage of ``min_bytes`` or more cut from all texts but the first that holds it.
+    A passage is three lines or more, a whole text, or a run of words: those of ``RUN + CHOICE - 1``
+    words or more are always found, those below ``RUN`` never.
 
     Adds the column ``removed`` (bytes cut) and sets a column ``n_chars`` to
     the new length; all other columns pass through.  No row is dropped: the
@@ -133,7 +153,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col
     )
 
     def cut(texts: pa.Array, found: pa.Array) -> list[pa.Array]:
-        passages = [_passages(s, min_bytes) for s in found.to_pylist()]
+        passages = [_passages(s) for s in found.to_pylist()]
         return [pa.array(without_spans(texts.to_pylist(), passages), pa.string()), pa.array([sum(b - a for a, b in p) for p in passages], pa.int64())]
 
     clean = with_computed(joined.drop("join row"), {"text": "string", removed: "long"}, cut, ("text", "join spans"))

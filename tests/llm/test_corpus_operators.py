@@ -136,6 +136,27 @@ def test_passages_of_51_words_are_cut_wherever_they_stand(spark):
     assert sum(got[i] > 0 for i in range(1, 600, 2)) >= 297
 
 
+def test_short_words_do_not_save_a_passage_of_51(spark):
+    rnd = random.Random(13)
+    texts = []
+    for _ in range(300):
+        passage = [rnd.choice("abcdefghijklmnopqrstuvwxyz") + rnd.choice(["", *"aeiou"]) for _ in range(51)]
+        for _ in range(2):
+            own = prose(rnd, 90)
+            at = rnd.randint(0, 90)
+            texts.append(" ".join([*own[:at], *passage, *own[at:]]))
+    got = {r.doc_id: r.removed_bytes for r in line_dedup.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert not any(got[i] for i in range(0, 600, 2))
+    assert all(got[i] > 0 for i in range(1, 600, 2))
+
+
+def test_three_short_lines_are_cut(spark):
+    menu = "Home\nNews\n\nContact\n"
+    docs = table(spark, [f"{menu}first", f"second\n{menu}end", f"third\n{menu}", "Home\nNews\nfourth"])
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert got == {0: f"{menu}first", 1: "second\nend", 2: "third\n", 3: "Home\nNews\nfourth"}
+
+
 def test_equal_rows_lose_nothing_to_each_other(spark):
     text = " ".join(prose(random.Random(9), 100))
     docs = spark.createDataFrame([(1, text), (1, text), (None, "x")], "doc_id long, text string")
