@@ -46,8 +46,10 @@ FREEDOM = {
 #: The value of a text without a notice, or of an identifier that is not listed.
 UNKNOWN = 0.5
 
-_TAGGED = re.compile(r"spdx-license-identifier:[ \t]*([^\n*]{1,1000})", re.IGNORECASE)
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
+_TAGGED = re.compile(r"spdx-license-identifier:[ \t]*(?=[^\n*])", re.IGNORECASE)
+#: A full stop or a dash after an identifier belongs to the text around it.
+_TOKEN = re.compile(r"[()]|[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?")
+_NEXT_TOKEN = re.compile(rf"[^\S\n]*({_TOKEN.pattern})")
 _STRENGTH = {"or": 1, "and": 2, "with": 3}
 
 
@@ -97,6 +99,22 @@ def to_postfix(expression: str) -> list[str]:
     return output + waiting[::-1]
 
 
+def expression_at(text: str, start: int) -> str:
+    """The longest valid licence expression that begins at ``start`` and ends in the same line; empty if there is none."""
+    end = at = start
+    depth, operand_next = 0, True
+    while token := _NEXT_TOKEN.match(text, at):
+        word = token[1].lower()
+        if (word == "(" or word not in (*_STRENGTH, ")")) != operand_next or (word == ")" and not depth):
+            break
+        at = token.end()
+        depth += (word == "(") - (word == ")")
+        operand_next = word == "(" or word in _STRENGTH
+        if not depth and not operand_next:
+            end = at
+    return text[start:end]
+
+
 def freedom_of(expression: str) -> tuple[float, set[str]]:
     """The value of a licence expression and the labels in it; ``(UNKNOWN, set())`` if it is malformed."""
     try:
@@ -140,7 +158,7 @@ def read_notices(text: str) -> tuple[int, list[tuple[int, str]], set[str], float
     labels = named | {x for _, x in places}
     if f" {TAG} " in line:
         for tagged in _TAGGED.finditer(text):
-            value, tags = freedom_of(tagged[1])
+            value, tags = freedom_of(expression_at(text, tagged.end()))
             values.append(value)
             labels |= tags
     return len(words), places, labels, min(values, default=UNKNOWN)

@@ -98,6 +98,24 @@ def test_licence_expressions(expression, value, labels):
     assert (round(got, 9), named) == (value, labels)
 
 
+@pytest.mark.parametrize(
+    "text, value, labels",
+    [
+        ("<!-- SPDX-License-Identifier: MIT -->", 0.9, {"mit"}),
+        ("/* SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND MPL-2.0 */ int x;", 0.6, {"mit", "gpl", "mpl"}),
+        ("SPDX-License-Identifier: GPL-3.0-or-later. This file is part of a program.", 0.3, {"gpl"}),
+        ("(SPDX-License-Identifier: MIT) OR", 0.9, {"mit"}),
+        ("SPDX-License-Identifier: " + "MIT AND " * 200 + "GPL-2.0-only", 0.3, {"mit", "gpl"}),
+        ("SPDX-License-Identifier: MIT\nAND GPL-2.0-only", 0.9, {"mit"}),
+        ("SPDX-License-Identifier: (MIT --", licences.UNKNOWN, set()),
+    ],
+)
+def test_licence_tags_in_running_text(text, value, labels):
+    """Texts made up for this test."""
+    _, _, found, score = licences.read_notices(text)
+    assert (score, found) == (value, labels)
+
+
 def test_quality_measures_match_plain_counts(spark):
     texts = random_texts(3, ["the", "of", "word", "w#", "$", " ", " ", "\n", "  ", "é", "\x0b", "\x00"])
 
