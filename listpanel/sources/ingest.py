@@ -4,9 +4,9 @@ Rows that break a rule are quarantined with the first rule they break; valid
 rows are written unchanged (text byte for byte, repeated rows kept, extra
 columns passed through).  Both come from one pass over the input.
 
-Every delivery has an id.  Loading a delivery again, after a stop or with
-corrected rows, replaces that delivery alone: rows that other deliveries
-brought for the same dates stay, and none is lost or doubled.
+Every delivery has an id and is a partition of its own.  Loading it again, after
+a stop or with corrected rows, replaces that partition alone: rows that other
+deliveries brought for the same dates stay, and none is lost or doubled.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listpanel.sources.schemas import PATIENT_LIST, PRACTICE_CATCHMENT
+from listpanel.sources.sinks import read_deliveries, write_delivery
 from listpanel.sources.tables import conform
-from listpanel.sources.versions import commit, read_current_rows, write_rows
 
 PARTITION = "Effective_Snapshot_Date"
 VALID, REASON = "_valid", "_reason"
@@ -64,19 +64,18 @@ def first_failure(rules: Sequence[Rule]) -> Column:
 def ingest(raw: DataFrame, schema: StructType, rules: Sequence[Rule], path: str, delivery: str, partition: str = PARTITION) -> None:
     """Validate ``raw`` against ``schema`` and ``rules`` and publish it in the table at ``path`` as ``delivery``."""
     checked = conform(raw, schema).withColumn(REASON, first_failure(rules)).withColumn(VALID, F.col(REASON).isNull())
-    version = write_rows(checked, path, [VALID, partition])
-    commit(raw.sparkSession.createDataFrame([(delivery,)], "part string"), path, version)
+    write_delivery(checked, path, delivery, [VALID, partition])
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The valid rows: declared columns in their order and types, then extra ones."""
-    rows = read_current_rows(spark, path)
+    rows = read_deliveries(spark, path)
     return conform(rows.where(F.col(VALID).cast("boolean")).drop(VALID, REASON), schema)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The invalid rows with a ``reason``."""
-    return read_current_rows(spark, path).where(~F.col(VALID).cast("boolean")).drop(VALID).withColumnRenamed(REASON, "reason")
+    return read_deliveries(spark, path).where(~F.col(VALID).cast("boolean")).drop(VALID).withColumnRenamed(REASON, "reason")
 
 
 def ingest_patient_list(raw: DataFrame, path: str, delivery: str) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,19 @@ def write_table(
         writer.format(fmt).save(path)
 
 
+def write_delivery(df: DataFrame, path: str, delivery: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` as the partition ``_delivery=<delivery>`` of the table at ``path``, replacing that partition alone.
+
+    A write that stops leaves the partition with its old rows or none until it is run again.
+    """
+    write_table(df, posixpath.join(path, f"_delivery={quote(delivery, safe='')}"), partition_by=partition_by)
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all deliveries under ``path``."""
+    return spark.read.parquet(path).drop("_delivery")
+
+
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table written by ``write_table`` with ``schema``'s column order and types.
 

@@ -1,15 +1,13 @@
 """Merging patient-list deliveries into one current row per key.
 
-The target table is partitioned by snapshot date.  A batch only touches its
-own dates: their current rows are read, unioned with the batch, reduced to the
-latest load per key (then the larger size) and written as new versions of
-those dates.  Readers switch to them in one commit, so a stop at any moment
-leaves the earlier rows in place, and applying a batch again gives the same
-rows.
+Each delivery is reduced to its own latest row per key and written as a
+partition of the target table, so merging costs as much as the delivery, however
+large the table is.  Readers take the latest load of each key (then the larger
+size) over all deliveries, which gives the same rows in whatever order or
+batches they arrive.  Merging a delivery again replaces its partition.
 
-Deliveries arrive as files; ``merge_delivery_stream`` runs the merge for
-every new file through Structured Streaming, so restarts resume from the
-stream checkpoint.
+Deliveries arrive as files; ``merge_delivery_stream`` merges every new file
+through Structured Streaming, so restarts resume from the stream checkpoint.
 """
 
 from __future__ import annotations
@@ -17,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listpanel.session import pin
 from listpanel.sources.schemas import PATIENT_LIST
+from listpanel.sources.sinks import read_deliveries, write_delivery
 from listpanel.sources.tables import conform
-from listpanel.sources.versions import commit, read_current_rows, write_rows
 
 KEY = ["GP_Practice_Code", "Effective_Snapshot_Date", "Age", "SEX"]
 PARTITION = "Effective_Snapshot_Date"
@@ -37,27 +34,24 @@ def current_rows(deliveries: DataFrame) -> DataFrame:
     return best.select(*KEY, "best.Size", "best.Load_Ts").select(*COLUMNS)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Merge one delivery batch into the table at ``target``."""
-    rows = conform(batch, PATIENT_LIST).select(*COLUMNS)
-    existing = read_current_rows(spark, target, PARTITION)
-    if existing is not None:
-        touched = existing.select(*COLUMNS).join(rows.select(PARTITION).distinct(), PARTITION, "left_semi")
-        rows = conform(touched, PATIENT_LIST).select(*COLUMNS).unionByName(rows)
-    merged = pin(current_rows(rows))
-    version = write_rows(merged, target, [PARTITION])
-    commit(merged.select(PARTITION), target, version)
+def merge_delivery(rows: DataFrame, target: str, delivery: str) -> None:
+    """Merge one delivery into the table at ``target``."""
+    write_delivery(current_rows(rows), target, delivery, [PARTITION])
 
 
 def merge_delivery_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Merge every delivery file under ``source_dir`` into ``target``, oldest first, then stop."""
+    """Merge every delivery file under ``source_dir`` into ``target``, then stop.
+
+    Batches are numbered in ``checkpoint``, so a target belongs to one
+    checkpoint; a batch that is replayed after a stop replaces itself.
+    """
     stream = (
         spark.readStream.schema(PATIENT_LIST)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(df.sparkSession, df, target))
+        stream.writeStream.foreachBatch(lambda df, batch_id: merge_delivery(df, target, f"batch {batch_id}"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -66,5 +60,5 @@ def merge_delivery_stream(spark: SparkSession, source_dir: str, target: str, che
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The merged table: one row per key."""
-    return conform(read_current_rows(spark, target, PARTITION), PATIENT_LIST).select(*COLUMNS)
+    """The merged table: one row per key.  A filter on the snapshot date skips the partitions of other dates."""
+    return current_rows(read_deliveries(spark, target))

@@ -11,7 +11,7 @@ from listpanel.sources.jdbc import jdbc_scan
 from listpanel.sources.schemas import AREA_CROSSWALK, PATIENT_LIST, PRACTICE_CATCHMENT
 from listpanel.sources.tables import SchemaError, conform
 from listpanel.sources.text import read_headed_csv, repair_name
-from listpanel.sources.upsert import current_rows, merge_batch, read_current
+from listpanel.sources.upsert import current_rows, merge_delivery, read_current
 from listpanel.streaming.catchment_totals import current_totals, run_totals_stream
 from tests.conftest import assert_same_rows
 
@@ -62,21 +62,19 @@ def test_late_and_corrected_deliveries_keep_the_rows_of_others(spark, tmp_path):
     assert load("first", ("5", 1), ("6", 2)) == ([1, 2, 10], 0)
 
 
-def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
-    target = str(tmp_path / "target")
-    old, new = (spark.createDataFrame([("A1", D(2025, 10, 1), "5", "Male", n, T(2025, 10, n))], PATIENT_LIST) for n in (3, 4))
-    merge_batch(spark, old, target)
-
-    def stop(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as m:
-        m.setattr("listpanel.sources.upsert.commit", stop)
-        with pytest.raises(RuntimeError):
-            merge_batch(spark, new, target)
-    assert [r.Size for r in read_current(spark, target).collect()] == [3]
-    merge_batch(spark, new, target)
-    assert [r.Size for r in read_current(spark, target).collect()] == [4]
+def test_a_stopped_load_is_repeated(spark, tmp_path):
+    table = str(tmp_path / "t")
+    old, new = (spark.createDataFrame([("A1", D(2025, 10, 1), "5", "Male", n, T(2025, 10, 5))], PATIENT_LIST) for n in (3, 4))
+    ingest_patient_list(old, table, "kept")
+    ingest_patient_list(old, table, "corrected")
+    broken = new.withColumn("Size", F.when(F.col("Size") > 0, F.raise_error(F.lit("stopped")).cast("long")))
+    with pytest.raises(Exception, match="stopped"):
+        ingest_patient_list(broken, table, "corrected")
+    assert {r.Size for r in read_published(spark, table, PATIENT_LIST).collect()} == {3}
+    ingest_patient_list(new, table, "corrected")
+    assert sorted(r.Size for r in read_published(spark, table, PATIENT_LIST).collect()) == [3, 4]
+    # The replaced rows are in no file that a reader opens.
+    assert sum(spark.read.parquet(f).count() for f in read_published(spark, table, PATIENT_LIST).inputFiles()) == 2
 
 
 def test_latest_load_wins_across_a_clock_change(spark):
@@ -117,12 +115,12 @@ def test_upsert_batches_in_any_split_and_reapplied(spark, tmp_path):
     target = str(tmp_path / "target")
     early = df.where(F.col("Load_Ts") < F.lit(T(2025, 11, 1)))
     late = df.where(F.col("Load_Ts") >= F.lit(T(2025, 11, 1)))
-    merge_batch(spark, early, target)
-    merge_batch(spark, late, target)
-    merge_batch(spark, late, target)
+    merge_delivery(late, target, "late")
+    merge_delivery(early, target, "early")
+    merge_delivery(late, target, "late")
     assert_same_rows([tuple(r) for r in read_current(spark, target).collect()], expected)
     other = str(tmp_path / "other")
-    merge_batch(spark, df, other)
+    merge_delivery(df, other, "all")
     assert_same_rows([tuple(r) for r in read_current(spark, other).collect()], expected)
 
 
@@ -254,6 +252,11 @@ def test_csv_reads_quotes_line_breaks_spaces_and_any_column_order(spark, tmp_pat
     (path / "b.csv").write_text("LSOA21CD,LSOA11CD,CHGIND,LSOA21NM\nE6,E5,U,x\n", encoding="utf-8")
     both = [tuple(r) for r in read_headed_csv(spark, str(path), AREA_CROSSWALK).collect()]
     assert_same_rows(both, [*got, ("E5", "E6", "x", "U")])
+    (path / "b2.csv").write_text("", encoding="utf-8")
+    # A row may say the same as the header.
+    (path / "b3.csv").write_text("LSOA21CD,LSOA11CD,CHGIND,LSOA21NM\n" * 3, encoding="utf-8")
+    again = [tuple(r) for r in read_headed_csv(spark, str(path), AREA_CROSSWALK).collect()]
+    assert_same_rows(again, [*both, *[("LSOA11CD", "LSOA21CD", "LSOA21NM", "CHGIND")] * 2])
     (path / "c.csv").write_text("LSOA21CD,LSOA11CD,other,LSOA21NM\nE6,E5,U,x\n", encoding="utf-8")
     with pytest.raises(Exception, match="no column CHGIND"):
         read_headed_csv(spark, str(path), AREA_CROSSWALK).collect()
