@@ -13,6 +13,7 @@ from listpanel.sources.tables import SchemaError, conform
 from listpanel.sources.text import read_headed_csv, repair_name
 from listpanel.sources.upsert import current_rows, merge_delivery, read_current
 from listpanel.streaming.catchment_totals import current_totals, run_totals_stream
+from listpanel.streaming.delivery_pairs import complete_pairs, run_pairs_stream
 from tests.conftest import assert_same_rows
 
 T = dt.datetime
@@ -156,6 +157,34 @@ def test_stream_totals_resume_without_double_counting(spark, tmp_path):
     assert_same_rows([tuple(r) for r in current_totals(spark, one_sink).collect()], want)
 
 
+def test_delivery_pairs_wait_for_the_late_side(spark, tmp_path):
+    october, november = D(2025, 10, 1), D(2025, 11, 1)
+    lists, areas, sink, ckpt = (str(tmp_path / n) for n in ("lists", "areas", "sink", "ckpt"))
+
+    def deliver(folder, name, *rows):
+        if folder == lists:
+            df = spark.createDataFrame([(p, d, "5", "Male", 1, t) for p, d, t in rows], PATIENT_LIST)
+        else:
+            df = spark.createDataFrame([(p, "E1", "Male", d, 1, t) for p, d, t in rows], PRACTICE_CATCHMENT)
+        df.coalesce(1).write.parquet(f"{folder}/{name}")
+
+    def pairs(files=1):
+        run_pairs_stream(spark, lists + "/*", areas + "/*", sink, ckpt, files_per_batch=files)
+        return sorted(tuple(r) for r in complete_pairs(spark, sink).collect())
+
+    deliver(lists, "a", ("A", october, T(2025, 10, 5)), ("A", october, T(2025, 10, 5)), ("B", october, T(2025, 10, 5)))
+    deliver(areas, "a", ("C", october, T(2025, 10, 6)))
+    assert pairs() == []
+    deliver(areas, "b", ("A", october, T(2031, 1, 1)), ("A", november, T(2025, 11, 1)))
+    first = ("A", october, T(2025, 10, 5), T(2031, 1, 1), T(2031, 1, 1))
+    assert pairs() == [first] == pairs()
+    deliver(lists, "b", ("C", october, T(2025, 10, 7)), ("A", october, T(2025, 10, 4)))
+    want = [("A", october, T(2025, 10, 4), *first[3:]), ("C", october, T(2025, 10, 7), T(2025, 10, 6), T(2025, 10, 7))]
+    assert pairs() == want
+    sink, ckpt = sink + "2", ckpt + "2"
+    assert pairs(files=100) == want
+
+
 def test_jdbc_scan_checks_its_options(spark):
     with pytest.raises(ValueError):
         jdbc_scan(spark, "jdbc:none", table="t", query="select 1")
