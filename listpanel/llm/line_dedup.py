@@ -10,11 +10,14 @@ passage can stand between different words in two documents.  Runs of ``RUN``
 words are therefore compared too.  Of every ``CHOICE`` consecutive runs the one
 with the lowest hash is taken, so a repeated passage yields the same runs
 wherever it stands, and one of ``RUN + CHOICE - 1`` words yields at least one.
+
+A repetition may overlap the first occurrence, as in four equal lines.  It is
+covered like any other, so a line that is repeated on the spot is left once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listpanel.llm.arrow import with_computed, without_spans
-from listpanel.llm.words import NOT_SPACE, Words, blocks, mix, window_hashes, words_of
+from listpanel.llm.words import BLOCK_BYTES, NOT_SPACE, Words, blocks, mix, window_hashes, words_of
 from listpanel.sources.tables import table_path
 
 WINDOW = 3
@@ -31,6 +34,8 @@ WINDOW = 3
 RUN = 25
 #: Up to one word less than this can stay at either end of a passage found by its runs alone.
 CHOICE = 9
+#: Common windows whose earliest place a task keeps in mind.
+REMEMBERED = 200_000
 
 
 def lines_of(words: Words) -> Words:
@@ -86,42 +91,77 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 def _row_key(id_column: str) -> Column:
     """Tells rows apart that share an id; rows equal in id and text are one document."""
-    return F.xxhash64(id_column, "text").alias("row")
+    return F.hash(id_column, "text").alias("row")
+
+
+class _Seen:
+    """The earliest places that a task has met of windows that it met often.
+
+    Forgetting one costs a row in the shuffle and changes no result, so the
+    oldest go when there are many.
+    """
+
+    def __init__(self, most: int):
+        self.places: dict[int, tuple] = {}
+        self.keys = np.zeros(0, np.int64)
+        self.most = most
+
+    def settle(self, key: np.ndarray, first: np.ndarray, often: np.ndarray, place: Callable[[int], tuple]) -> list[int]:
+        """Those of the windows at ``first`` that repeat an earlier one; remembers the places of those at ``often``."""
+        known = first[np.isin(key[first], self.keys)]
+        again = []
+        for i in known.tolist():
+            here, k = place(i), int(key[i])
+            if here > self.places[k]:
+                again.append(i)
+            else:
+                self.places[k] = here
+        for i in often.tolist():
+            self.places.setdefault(int(key[i]), place(i))
+        if len(self.places) > self.most:
+            self.places = dict(list(self.places.items())[-self.most // 2 :])
+        self.keys = np.fromiter(self.places, np.int64, len(self.places))
+        return again
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``row`` (a hash of id and text) and ``spans``: repeated windows but their first occurrence, as ``first byte << 32 | end byte``.
+    """``id``, ``row`` (a hash of id and text) and ``spans``: repeated windows but their first occurrence, as ``first byte << 32 | end byte``.
 
     First is by id, then by place in the text.  Occurrences inside one block of
-    texts are settled there, so a window that a large share of all documents
-    holds reaches the shuffle once per block, not once per document.
+    texts are settled there, and those of common windows inside one task, so a
+    window that a large share of all documents holds reaches the shuffle about
+    once per task, not once per document.
     """
     kind = docs.schema[id_column].dataType.simpleString()
+    block_bytes, remembered = BLOCK_BYTES, REMEMBERED
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, column="text"):
+        seen = _Seen(remembered)
+        for block in blocks(batches, "text", block_bytes):
             order = pc.sort_indices(block, sort_keys=[("id", "ascending"), ("row", "ascending")], null_placement="at_start")
             block = block.take(order)
             doc, key, start, end = text_windows(block.column(1))
             row = block.column(2).to_numpy()[doc]
             # np.unique finds the first place of each window; an equal row's same place isn't a repetition.
-            _, first, which = np.unique(key, return_index=True, return_inverse=True)
-            first = first[which]
+            _, firsts, which, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+            first = firsts[which]
             again = (row != row[first]) | (start != start[first])
+            ids, span = block.column(0), (start << 32) | end
+            again[seen.settle(key, firsts, firsts[count > 1], lambda i: (ids[doc[i]].is_valid, ids[doc[i]].as_py(), int(row[i]), int(span[i])))] = True
             sent = again | (first == np.arange(len(key)))
             # Settled repetitions only pass through, so they are spread evenly.
-            key = np.where(again, row ^ start, key)[sent]
+            key = np.where(again, (row.astype(np.int64) << 32) ^ start, key)[sent]
             columns = [pa.array(key), block.column(0).take(pa.array(doc[sent])), pa.array(row[sent])]
             # Start and end share a number: every byte of these rows counts in the shuffle.
-            columns += [pa.array(((start << 32) | end)[sent]), pa.array(again[sent])]
+            columns += [pa.array(span[sent]), pa.array(again[sent])]
             yield pa.RecordBatch.from_arrays(columns, ["key", "id", "row", "span", "again"])
 
     texts = docs.select(F.col(id_column).alias("id"), "text", _row_key(id_column))
-    windows = texts.mapInArrow(run, f"key long, id {kind}, row long, span long, again boolean")
+    windows = texts.mapInArrow(run, f"key long, id {kind}, row int, span long, again boolean")
     place = F.struct("id", "row", "span")
     first = F.min(F.when(~F.col("again"), place)).over(Window.partitionBy("key"))
     later = windows.withColumn("first", first).where(F.col("again") | (place != F.col("first")))
-    return later.groupBy("row").agg(F.collect_set("span").alias("spans"))
+    return later.groupBy("id", "row").agg(F.collect_set("span").alias("spans"))
 
 
 def _passages(spans: list[int] | None) -> list[tuple[int, int]]:
@@ -148,15 +188,15 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", removed
     """
     spans = repeated_passages(docs, id_column)
     kept = [c for c in docs.columns if c != removed]
-    joined = docs.select(*[F.col(f"`{c}`") for c in kept], _row_key(id_column).alias("join row")).join(
-        spans.select(F.col("row").alias("join row"), F.col("spans").alias("join spans")), "join row", "left"
-    )
+    named = spans.select(F.col("id").alias("join id"), F.col("row").alias("join hash"), F.col("spans").alias("join spans"))
+    same = F.col(f"`{id_column}`").eqNullSafe(F.col("join id")) & (F.col("join row") == F.col("join hash"))
+    joined = docs.select(*[F.col(f"`{c}`") for c in kept], _row_key(id_column).alias("join row")).join(named, same, "left")
 
     def cut(texts: pa.Array, found: pa.Array) -> list[pa.Array]:
         passages = [_passages(s) for s in found.to_pylist()]
         return [pa.array(without_spans(texts.to_pylist(), passages), pa.string()), pa.array([sum(b - a for a, b in p) for p in passages], pa.int64())]
 
-    clean = with_computed(joined.drop("join row"), {"text": "string", removed: "long"}, cut, ("text", "join spans"))
+    clean = with_computed(joined.drop("join row", "join id", "join hash"), {"text": "string", removed: "long"}, cut, ("text", "join spans"))
     if "n_chars" in kept:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         clean = clean.withColumn("n_chars", F.when(F.col(removed) > 0, length).otherwise(F.col("n_chars")))

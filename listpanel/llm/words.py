@@ -7,6 +7,7 @@ characters alike reads the same words from bytes as from characters.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,8 +16,10 @@ import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
 _MASK = (1 << 64) - 1
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_SEED = 0x9E3779B97F4A7C15
+LONG_BYTES = 256
+#: Which bits of eight bytes belong to a range that ends after 0 to 8 of them.
+_KEPT_BITS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -35,20 +38,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_FOLDED_VALUES = _BYTE_VALUES[_LOWER]
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power_table(base: int, n: int) -> np.ndarray:
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        steps = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = 1
-        table = _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return table[:n]
-
-
 @dataclass
 class Words:
     """The words of a block of texts, in order; ``doc`` is the text's row, positions are bytes in ``data``."""
@@ -102,14 +91,29 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
 
 
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool = True) -> np.ndarray:
-    """Hash the bytes of ascending, non-empty ranges, by default reading A-Z as a-z."""
-    if not len(start):
-        return np.zeros(0, np.uint64)
-    n = len(data)
-    values = np.zeros(n + 1, dtype=np.uint64)
-    np.multiply((_FOLDED_VALUES if fold else _BYTE_VALUES)[data], _power_table(_BASE, n), out=values[:n])
-    sums = np.add.reduceat(values, np.stack([start, end], 1).ravel())[::2]
-    return mix(sums * _power_table(_BASE_INVERSE, n)[start])
+    """Hash the bytes of each range, by default reading A-Z as a-z.
+
+    Eight bytes at a time are scrambled into the hash.  The few ranges of more
+    than ``LONG_BYTES`` go through BLAKE2 one by one, so no repetitive text of
+    any length shares its hash with another.
+    """
+    read = np.zeros(len(data) + 8, np.uint8)
+    read[: len(data)] = _LOWER[data] if fold else data
+    eight_from = np.ndarray(len(data) + 1, "<u8", read, strides=(1,))
+    size = end - start
+    hashes = mix(size.astype(np.uint64) + np.uint64(_SEED))
+    long = np.flatnonzero(size > LONG_BYTES)
+    open_ = np.flatnonzero(size <= LONG_BYTES)
+    for k in range(0, LONG_BYTES, 8):
+        open_ = open_[size[open_] > k]
+        if not len(open_):
+            break
+        part = eight_from[start[open_] + k]
+        part &= _KEPT_BITS[np.minimum(size[open_] - k, 8)]
+        hashes[open_] = mix(hashes[open_] ^ part)
+    for i in long.tolist():
+        hashes[i] = int.from_bytes(hashlib.blake2b(read[start[i] : end[i]], digest_size=8).digest(), "little")
+    return hashes
 
 
 def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Words:

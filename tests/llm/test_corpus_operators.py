@@ -7,11 +7,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.orc
 import pytest
 from pyspark.sql import functions as F
 
-from listpanel.llm import line_dedup, packing, sharding, similarity, tokens
+from listpanel.llm import line_dedup, packing, sharding, similarity, tokens, words
 from listpanel.llm.components import components
 
 SCHEMA = "doc_id long, text string, row string"
@@ -157,6 +158,48 @@ def test_three_short_lines_are_cut(spark):
     assert got == {0: f"{menu}first", 1: "second\nend", 2: "third\n", 3: "Home\nNews\nfourth"}
 
 
+def without_repeated_lines(texts):
+    """Cut later occurrences of three lines, or of a whole shorter text, one text after the other."""
+    seen, out = set(), []
+    for i, text in enumerate(texts):
+        lines = text.splitlines(keepends=True)
+        covered, n = set(), min(3, len(lines))
+        for k in range(len(lines) - n + 1 if n else 0):
+            window = tuple(line.lower().split() and tuple(line.lower().split()) for line in lines[k : k + n])
+            if window in seen:
+                covered |= set(range(k, k + n))
+            seen.add(window)
+        out.append("".join(line for k, line in enumerate(lines) if k not in covered))
+    return out
+
+
+@pytest.mark.parametrize("remembered", [200_000, 3])
+def test_repeated_lines_equal_a_plain_pass(spark, monkeypatch, remembered):
+    """Few different lines, so that repetitions overlap each other and their first occurrence."""
+    monkeypatch.setattr(line_dedup, "REMEMBERED", remembered)
+    monkeypatch.setattr(line_dedup, "BLOCK_BYTES", 200)
+    rnd = random.Random(14)
+    made = ["".join(rnd.choice(["a b\n", "A b\n", "c\n", "d\n", "e f\n", "g\n", "h\n"]) for _ in range(rnd.randint(0, 8))) for _ in range(300)]
+    made[0] = "x\nx\nx\nx\n"
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(table(spark, made)).collect()}
+    want = without_repeated_lines(made)
+    assert got[0] == "x\n"
+    assert [got[i] for i in range(300)] == want
+
+
+def test_patterned_texts_have_their_own_hash_and_ids(spark):
+    """Sums of powers collide on such texts of any base, as each letter's places cancel out."""
+    signs = "a"
+    while len(signs) < 2048:
+        signs += signs.translate(str.maketrans("ab", "ba"))
+    pair = [signs, signs.translate(str.maketrans("ab", "ba"))]
+    hashes = words.words_of(pa.array(pair + [t[:200] for t in pair]), words.NOT_SPACE).hash
+    assert len(set(hashes.tolist())) == 4
+    ids, offsets = tokens.Encoder(tokens.tokenizer_path(), 2).encode(pa.array(pair))
+    for k, want in enumerate(ids_of(pair, 2)):
+        assert ids[offsets[k] : offsets[k + 1]].tolist() == want.tolist()
+
+
 def test_equal_rows_lose_nothing_to_each_other(spark):
     text = " ".join(prose(random.Random(9), 100))
     docs = spark.createDataFrame([(1, text), (1, text), (None, "x")], "doc_id long, text string")
