@@ -14,23 +14,35 @@ from pyspark.sql import functions as F
 from listpanel.llm.decontaminate import remove_benchmark_text
 from listpanel.llm.line_dedup import remove_repeated_passages
 from listpanel.llm.packing import pack_documents
-from listpanel.llm.quality import keep_good
+from listpanel.llm.quality import keep_good, with_quality
 from listpanel.llm.similarity import keep_one_of_each
 from listpanel.llm.tokens import tokenizer_path
 from listpanel.session import work_path
 from listpanel.sources.tables import table_path
 
+MOST_REMOVED = 0.5
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the documents that break no quality rule."""
+    """Keep the documents that break no quality rule.
+
+    One of the rules asks for frequent words of English, French, German or
+    Spanish, so texts in other languages go.
+    """
     return keep_good(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut passages that earlier documents hold; a document with nothing left goes."""
-    cut = remove_repeated_passages(docs, removed="removed bytes")
-    emptied = (F.col("removed bytes") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return cut.where(~F.coalesce(emptied, F.lit(False))).drop("removed bytes")
+    """Cut passages that earlier documents hold.
+
+    A document that consists mostly of such passages would leave scraps, so it
+    goes whole if it loses more than ``MOST_REMOVED`` of its bytes.  What is left
+    of the others must still meet the quality rules.
+    """
+    cut = with_quality(remove_repeated_passages(docs, removed="removed bytes"), out="quality left")
+    removed, left = F.col("removed bytes"), F.octet_length("text")
+    good = (removed == 0) | ((removed <= MOST_REMOVED * (removed + left)) & F.col("quality left.kept"))
+    return cut.where(good).drop("removed bytes", "quality left")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
