@@ -7,7 +7,6 @@ same way and looked up; a hit is verified word by word before it counts.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,53 +16,70 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpanel.llm.arrow import with_computed, without_spans
-from listpanel.llm.words import LETTERS_AND_DIGITS, Words, lowered_words, window_hashes, words_of
+from listpanel.llm.words import LETTERS_AND_DIGITS, LOWER, Words, window_hashes, words_of
 from listpanel.session import pin
 from listpanel.sources.tables import table_path
 
 WINDOW = 13
-#: Benchmark text that is broadcast at once; a larger benchmark is scanned for in several passes.
-MAX_BROADCAST_BYTES = 64 << 20
+#: Benchmark text that is broadcast at once, with arrays of about four times its size; a larger benchmark is scanned for in several passes.
+MAX_BROADCAST_BYTES = 32 << 20
 #: A document with at least this share of its words in benchmark windows is contaminated.
 MAX_SHARE = 1 / 20
 
 
 @dataclass
 class Benchmark:
-    """Windows of some benchmark items: sorted hashes per window length, and which items hold each window."""
+    """Windows of some benchmark items, as arrays of a few times the size of their text.
 
-    hashes: dict[int, np.ndarray]
-    holders: dict[int, dict[tuple[bytes, ...], set[str]]]
+    ``windows`` holds, for each window length, the sorted hashes and the first
+    word of each window; words are byte ranges of ``data``, the items' texts
+    in lower case.
+    """
+
+    names: list[str]
+    data: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    first: np.ndarray
+    windows: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, items: list[tuple[str, str]], size: int = WINDOW) -> Benchmark:
-        holders: dict[int, dict] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            words = lowered_words(text)
-            n = min(size, len(words))
-            for i in range(len(words) - n + 1 if n else 0):
-                holders[n][tuple(words[i : i + n])].add(item)
-        hashes = {}
-        for n, windows in holders.items():
-            table = words_of(pa.array([b" ".join(w).decode() for w in windows]), LETTERS_AND_DIGITS)
-            hashes[n] = np.unique(window_hashes(table, n)[0])
-        return cls(hashes, {n: dict(w) for n, w in holders.items()})
+        words = words_of(pa.array([text for _, text in items], pa.large_string()), LETTERS_AND_DIGITS)
+        hashes, at = window_hashes(words, size)
+        lengths = np.minimum(words.counts, size)[words.doc[at]]
+        windows = {}
+        for n in np.unique(lengths).tolist():
+            known, place = hashes[lengths == n], at[lengths == n]
+            order = np.argsort(known, kind="stable")
+            known, place = known[order], place[order]
+            # An item that repeats a window is found by its first place.
+            new = np.append(True, (np.diff(known) != 0) | (np.diff(words.doc[place]) != 0))
+            windows[n] = known[new], place[new].astype(np.int32)
+        return cls([name for name, _ in items], LOWER[words.data], words.start.astype(np.int32), words.end.astype(np.int32), words.first, windows)
 
     def hits(self, words: Words) -> list[tuple[int, int, set[str]]]:
         """(first word, length, items) of every verified window in a block of texts."""
         found = []
-        raw = None
-        for n, known in self.hashes.items():
+        for n, (known, places) in self.windows.items():
             hashes, first = window_hashes(words, n)
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            for i in first[known[place] == hashes].tolist():
-                raw = words.data.tobytes() if raw is None else raw
-                window = tuple(raw[a:b].lower() for a, b in zip(words.start[i : i + n].tolist(), words.end[i : i + n].tolist()))
-                if items := self.holders[n].get(window):
-                    found.append((i, n, items))
+            low = np.searchsorted(known, hashes)
+            same = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == hashes)
+            high = np.searchsorted(known, hashes[same], side="right")
+            for i, a, b in zip(first[same].tolist(), low[same].tolist(), high.tolist()):
+                window = _text_of(LOWER[words.data[words.start[i] : words.end[min(i + n, len(words.end)) - 1]]], words.start, words.end, i, n)
+                held = [p for p in places[a:b].tolist() if _text_of(self.data[self.start[p] : self.end[p + n - 1]], self.start, self.end, p, n) == window]
+                if held:
+                    found.append((i, n, {self.names[k] for k in (np.searchsorted(self.first, held, side="right") - 1).tolist()}))
         return found
 
 
+def _text_of(run: np.ndarray, start: np.ndarray, end: np.ndarray, i: int, n: int) -> list[bytes]:
+    """The ``n`` words from word ``i`` on, of which ``run`` holds the bytes."""
+    raw, begin = run.tobytes(), start[i]
+    return [raw[a - begin : b - begin] for a, b in zip(start[i : i + n].tolist(), end[i : i + n].tolist())]
+
+
 def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str, str]]]:
     """Items of a benchmark in runs of at most ``max_bytes`` of text, one run at a time on the driver."""
     part, held = [], 0

@@ -51,6 +51,9 @@ _TAGGED = re.compile(r"spdx-license-identifier:[ \t]*(?=[^\n*])", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?")
 _NEXT_TOKEN = re.compile(rf"[^\S\n]*({_TOKEN.pattern})")
 _STRENGTH = {"or": 1, "and": 2, "with": 3}
+#: Identifiers without a version number that are no listed label.
+_UNVERSIONED = frozenset(["0bsd", "beerware", "curl", "ftl", "icu", "ijg", "json", "libpng", "ncsa", "ntp", "openssl", "postgresql", "ruby", "unlicense", "vim", "w3c", "wtfpl", "x11", "xnet", "zlib"])
+_VERSIONED = re.compile(r"[a-z0-9.]+(?:-[a-z0-9.]+)*-[0-9][a-z0-9.]*(?:-[a-z0-9.]+)*\+?\Z")
 
 
 @lru_cache
@@ -62,6 +65,12 @@ def _phrases() -> ahocorasick.Automaton:
     return found
 
 
+def is_identifier(word: str) -> bool:
+    """Whether a word in lower case names a licence or an exception: listed, with a version number, or a local ``LicenseRef-`` name."""
+    listed = word in _UNVERSIONED or any(word == k or word.startswith((f"{k}-", f"{k}+")) for k in FREEDOM)
+    return listed or word.startswith("licenseref-") or word.endswith("-exception") or bool(_VERSIONED.match(word))
+
+
 def label_of(identifier: str) -> str:
     """The label of a licence identifier: its longest listed beginning, else the identifier in lower case."""
     name = identifier.lower()
@@ -107,6 +116,8 @@ def expression_at(text: str, start: int) -> str:
         word = token[1].lower()
         if (word == "(" or word not in (*_STRENGTH, ")")) != operand_next or (word == ")" and not depth):
             break
+        if word not in (*_STRENGTH, "(", ")") and not is_identifier(word):
+            break
         at = token.end()
         depth += (word == "(") - (word == ")")
         operand_next = word == "(" or word in _STRENGTH

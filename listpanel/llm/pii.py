@@ -36,11 +36,26 @@ _NUMERIC = {
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _NUMBER_PART = frozenset("0123456789 .()+-")
 _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@")
-_ACCOUNT = re.compile(r"[\s:#=]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9][0-9 -]{4,}[0-9])(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"[\s:#=]*([0-9][0-9 -]{4,}[0-9])(?![A-Za-z0-9])")
+_SOCIAL = re.compile(r"[\s:#=]*((?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\2(?!0000)[0-9]{4})(?![A-Za-z0-9])")
+_BANK = re.compile(r"[\s:#=]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9])+)")
+#: Characters in an international bank account number, by country.
+_BANK_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21, "CR": 22,
+    "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22,
+    "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30,
+    "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31,
+    "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24,
+    "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
 _SECRET = re.compile(r"[\s:=\"']*([^\s\"',;]{8,})")
 _KEY_ID = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 _SCHEMES = ("http://", "https://", "ftp://", "ssh://", "postgres://", "mysql://")
-_ACCOUNT_CUES = ("iban", "account number", "account no", "passport", "social security", "ssn")
+_ACCOUNT_CUES = ("account number", "account no", "passport")
+_SOCIAL_CUES = ("social security number", "social security no", "social security", "ssn")
+_BANK_CUES = ("iban", *_ACCOUNT_CUES[:2])
+#: What sets a secret apart from a word: a digit, a capital after the first letter, or a sign that prose doesn't use.
+_NOT_PROSE = re.compile(r"[0-9]|(?<=.)[A-Z](?=.*[a-z])|[a-z].*[A-Z]|[=+$%^&*@#~_|\\<>{}\[\]]")
 _SECRET_CUES = ("password=", "password:", "passwd=", "token =", "token=", "api_key=", "api_key =", "secret=", "secret =")
 
 
@@ -50,7 +65,7 @@ def _anchors() -> ahocorasick.Automaton:
     found.add_word("@", ("email", 1))
     for digit in "0123456789":
         found.add_word(digit, ("number", 1))
-    for kind, cues in (("login", _SCHEMES), ("account", _ACCOUNT_CUES), ("secret", _SECRET_CUES), ("key id", ("akia",))):
+    for kind, cues in (("login", _SCHEMES), ("account", sorted({*_ACCOUNT_CUES, *_SOCIAL_CUES, *_BANK_CUES})), ("secret", _SECRET_CUES), ("key id", ("akia",))):
         for cue in cues:
             found.add_word(cue, (kind, len(cue)))
     found.make_automaton()
@@ -93,6 +108,30 @@ def _email(text: str, at: int, since: int) -> tuple[int, int] | None:
     return (start, domain.end()) if domain else None
 
 
+def _bank_account(text: str, at: int) -> tuple[int, int] | None:
+    """An international account number of its country's length whose check digits are right, with single spaces or none."""
+    m = _BANK.match(text, at, at + 80)
+    size = m and _BANK_LENGTHS.get(m[1][:2])
+    if not size:
+        return None
+    start = end = m.start(1)
+    number = ""
+    while len(number) < size and end < m.end():
+        number += text[end].strip()
+        end += 1
+    whole = len(number) == size and not text[end : end + 1].isalnum()
+    return (start, end) if whole and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1 else None
+
+
+def _account(text: str, at: int, cue: str) -> tuple[int, int] | None:
+    """The account number that follows a cue, if it is one of the cue's kind."""
+    if cue in _BANK_CUES and (found := _bank_account(text, at)):
+        return found
+    pattern = _SOCIAL if cue in _SOCIAL_CUES else _ACCOUNT if cue in _ACCOUNT_CUES else None
+    m = pattern and pattern.match(text, at)
+    return m.span(1) if m else None
+
+
 def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """Spans of each kind in one text.
 
@@ -120,9 +159,15 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
             if m := _KEY_ID.match(text, last - size + 1):
                 spans["secret"].append(m.span())
         elif not spans[kind] or last + 1 >= spans[kind][-1][1]:
-            pattern = {"login": _LOGIN, "account": _ACCOUNT, "secret": _SECRET}[kind]
-            if m := pattern.match(text, last + 1):
-                spans[kind].append((m.start(), m.end() - 1) if kind == "login" else m.span(1))
+            if kind == "account":
+                found = _account(text, last + 1, _ascii_lower(text[last + 1 - size : last + 1]))
+            elif m := (_LOGIN if kind == "login" else _SECRET).match(text, last + 1):
+                found = (m.start(), m.end() - 1) if kind == "login" else m.span(1)
+                found = found if kind == "login" or _NOT_PROSE.search(m[1]) else None
+            else:
+                found = None
+            if found:
+                spans[kind].append(found)
     return spans
 
 

@@ -20,8 +20,9 @@ _SEED = 0x9E3779B97F4A7C15
 LONG_BYTES = 256
 #: Which bits of eight bytes belong to a range that ends after 0 to 8 of them.
 _KEPT_BITS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Each byte with A-Z lower-cased.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 #: Everything but space and the control characters tab to carriage return.
 NOT_SPACE = np.ones(256, dtype=bool)
@@ -98,7 +99,7 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool
     any length shares its hash with another.
     """
     read = np.zeros(len(data) + 8, np.uint8)
-    read[: len(data)] = _LOWER[data] if fold else data
+    read[: len(data)] = LOWER[data] if fold else data
     eight_from = np.ndarray(len(data) + 1, "<u8", read, strides=(1,))
     size = end - start
     hashes = mix(size.astype(np.uint64) + np.uint64(_SEED))
@@ -158,5 +159,5 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def lowered_words(text: str, word_bytes: np.ndarray = LETTERS_AND_DIGITS) -> list[bytes]:
     """The words of one text as bytes, with A-Z lower-cased."""
-    table = bytes(np.where(word_bytes, _LOWER, 32).astype(np.uint8))
+    table = bytes(np.where(word_bytes, LOWER, 32).astype(np.uint8))
     return [w for w in text.encode().translate(table).split(b" ") if w]

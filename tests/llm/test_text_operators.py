@@ -56,6 +56,28 @@ def test_long_runs_of_digits_and_cues():
     assert pii.find_spans("password=" * n)["secret"] == [(9, 9 * n)]
 
 
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        ("IBAN: GB82 WEST 1234 5698 7654 32 AND more", ["GB82 WEST 1234 5698 7654 32"]),
+        ("iban DE89370400440532013000.", ["DE89370400440532013000"]),
+        ("iban XX00 1234 5678 9012", []),
+        ("iban DE88370400440532013000", []),
+        ("iban DE893704004405320130001", []),
+        ("account number GB82WEST12345698765432", ["GB82WEST12345698765432"]),
+        ("account number: 1234 5678", ["1234 5678"]),
+        ("SSN 123-45-6789", ["123-45-6789"]),
+        ("ssn 000-45-6789, ssn 123-45 6789, social security since 1935-08-14", []),
+        ("password: required for login. Password: Required", []),
+        ('token = "04dbebab91ab85687d33" password=correctHorse', ["04dbebab91ab85687d33", "correctHorse"]),
+    ],
+)
+def test_accounts_and_secrets_are_checked(text, found):
+    """All numbers and passwords are published examples or made up."""
+    spans = pii.find_spans(text)
+    assert [text[a:b] for a, b in sorted(spans["account"] + spans["secret"])] == found
+
+
 def test_luhn_and_masking():
     assert pii.passes_luhn("4111111111111111") and not pii.passes_luhn("4111111111111112")
     assert pii.mask("to a.b@c.de or http://me:word@h.org, password=abcdefgh1") == "to [email] or http://[login], password=[secret]"
@@ -108,6 +130,9 @@ def test_licence_expressions(expression, value, labels):
         ("SPDX-License-Identifier: " + "MIT AND " * 200 + "GPL-2.0-only", 0.3, {"mit", "gpl"}),
         ("SPDX-License-Identifier: MIT\nAND GPL-2.0-only", 0.9, {"mit"}),
         ("SPDX-License-Identifier: (MIT --", licences.UNKNOWN, set()),
+        ("SPDX-License-Identifier: MIT and the rest of this file", 0.9, {"mit"}),
+        ("SPDX-License-Identifier: see LICENSE", licences.UNKNOWN, set()),
+        ("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR LicenseRef-own", 0.5, {"gpl", "licenseref-own"}),
     ],
 )
 def test_licence_tags_in_running_text(text, value, labels):
