@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listpanel.session import pin
+from listpanel.session import pin, work_path
 from listpanel.sources.tables import table_path
 
 BITS = 60
@@ -19,6 +19,8 @@ STEP = 12
 #: Bytes counted for a row besides its text.
 ROW_BYTES = 64
 SHARD_BYTES = 64 << 20
+#: Directory entries that are sent to all tasks, of some 100 bytes each.
+MOST_BROADCAST = 200_000
 
 
 def _hash_bits(*columns: str) -> Column:
@@ -64,6 +66,17 @@ def build_directory(sized: DataFrame, limit: int) -> DataFrame:
     return shards
 
 
+def _looked_up(rows: DataFrame, directory: DataFrame, small: bool) -> DataFrame:
+    """Rows with ``hash_bits`` and the ``entry`` of their shard: of a row's prefixes only one is a shard."""
+    depths = sorted(r[0] for r in directory.select("depth").distinct().collect())  # at most one per bit
+    entry = F.lit(None).cast("struct<shard:string,depth:int,prefix_bytes:bigint>")
+    for d in depths:
+        level = directory.where(F.col("depth") == d).select(F.col("shard").alias(f"prefix {d}"), F.struct("shard", "depth", "prefix_bytes").alias(f"entry {d}"))
+        rows = rows.join(F.broadcast(level) if small else level, F.substring("hash_bits", 1, d) == F.col(f"prefix {d}"), "left")
+        entry = F.coalesce(entry, F.col(f"entry {d}"))
+    return rows.withColumn("entry", entry).drop(*[f"{n} {d}" for d in depths for n in ("prefix", "entry")])
+
+
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, id_column: str = "doc_id") -> DataFrame:
     """Add ``shard``, ``depth`` and ``n_bytes`` to every row of ``docs``; columns of these names are replaced.
 
@@ -72,33 +85,40 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, id_column: str = "d
     prefix that no bit splits; those are dealt out by number within their
     input partition, as ``prefix.partition.number``.  A null text has no
     bytes, and a null id is an id like any other.
+
+    A directory of up to ``MOST_BROADCAST`` entries is sent to all tasks.  With a
+    larger one, shards are looked up for the hashes alone, and rows are shuffled once.
     """
-    new = ["shard", "depth", "n_bytes"]
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-    rows = docs.select(F.struct(*[c for c in docs.columns if c not in new]).alias("row"), _hash_bits(id_column, "text").alias("hash_bits"), size.alias("n_bytes"))
-    directory = pin(build_directory(docs.select(_hash_bits(id_column, "text").alias("hash_bits"), size.alias("n_bytes")), limit))
-    depths = [r[0] for r in directory.select("depth").distinct().collect()]  # at most one per bit
-    prefixes = F.array(*[F.struct(F.lit(d).alias("depth"), F.substring("hash_bits", 1, d).alias("shard")) for d in sorted(depths)])
-    entries = directory.select(F.struct("depth", "shard").alias("entry"), "prefix_bytes")
-    # One row matches one entry: among its prefixes only one is a shard.
-    placed = rows.withColumn("part", F.spark_partition_id()).withColumn("entry", F.explode(prefixes) if depths else F.lit(None).cast("struct<depth:int,shard:string>"))
-    placed = placed.join(entries, "entry")
-    copies = F.col("prefix_bytes") > limit
+    keyed = docs.withColumns({"hash bits": _hash_bits(id_column, "text"), "row bytes": size})
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "depth", "n_bytes")]).alias("row")
+    rows = keyed.select(row, F.col("hash bits").alias("hash_bits"), F.col("row bytes").alias("n_bytes"))
+    directory = pin(build_directory(rows.select("hash_bits", "n_bytes"), limit))
+    rows = rows.withColumn("part", F.spark_partition_id())
+    if directory.count() <= MOST_BROADCAST:
+        placed = _looked_up(rows, directory, small=True)
+    else:
+        placed = rows.join(_looked_up(rows.select("hash_bits").distinct(), directory, small=False), "hash_bits")
+    copies = F.col("entry.prefix_bytes") > limit
     number = F.row_number().over(Window.partitionBy("hash_bits", "part").orderBy("n_bytes"))
     per_shard = F.greatest(F.floor(F.lit(limit) / F.col("n_bytes")), F.lit(1))
     dealt = F.concat_ws(".", "entry.shard", "part", F.floor((number - 1) / per_shard))
-    one = placed.where(~copies).withColumn("shard", F.col("entry.shard"))
-    many = placed.where(copies).withColumn("shard", dealt)
-    return one.unionByName(many).select("row.*", "shard", F.col("entry.depth").alias("depth"), "n_bytes")
+    out = placed.where(~copies).withColumn("shard", F.col("entry.shard"))
+    if not directory.where(F.col("prefix_bytes") > limit).isEmpty():
+        out = out.unionByName(placed.where(copies).withColumn("shard", dealt))
+    return out.select("row.*", "shard", F.col("entry.depth").alias("depth"), "n_bytes")
 
 
 def write_shards(docs: DataFrame, out: str, limit: int = SHARD_BYTES, id_column: str = "doc_id") -> None:
-    """Write each shard as one Parquet file in its folder ``shard=<name>`` under ``out``."""
+    """Write each shard as one Parquet file in its folder ``shard=b<prefix>`` under ``out``."""
     placed = assign_shards(docs, limit, id_column).drop("depth", "n_bytes")
-    placed.repartition("shard").write.partitionBy("shard").parquet(out)
+    # The letter keeps prefixes from being read back as numbers.
+    placed.withColumn("shard", F.concat(F.lit("b"), "shard")).repartition("shard").write.partitionBy("shard").parquet(out)
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """The shard of every document."""
-    docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
-    return assign_shards(docs).drop("text")
+    """Write all documents as shards to the shared folder; returns the shard and size of each, as read from the files."""
+    out = work_path(spark, "shards")
+    write_shards(spark.read.parquet(table_path(tables, "documents")), out)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
+    return spark.read.parquet(out).select("doc_id", "shard", size.alias("n_bytes"))

@@ -86,6 +86,24 @@ def test_packing_balances_cost_and_wastes_less_than_a_sequence():
     assert max(cost.values()) < 1.5 * np.mean(list(cost.values()))
 
 
+def plain_shards(rows, limit, prefix=""):
+    """Split (hash bits, bytes) on one more bit until each part fits."""
+    mine = [r for r in rows if r[0].startswith(prefix)]
+    if sum(n for _, n in mine) <= limit or not mine:
+        return {prefix: len(mine)} if mine else {}
+    return plain_shards(mine, limit, prefix + "0") | plain_shards(mine, limit, prefix + "1")
+
+
+@pytest.mark.parametrize("most", [200_000, 3])
+def test_shards_equal_plain_splitting(spark, monkeypatch, most):
+    monkeypatch.setattr(sharding, "MOST_BROADCAST", most)
+    docs = table(spark, [f"{i} " * (i % 40) for i in range(400)]).withColumn("a.b", F.lit(1))
+    bits = docs.select(sharding._hash_bits("doc_id", "text"), F.octet_length("text") + sharding.ROW_BYTES).collect()
+    placed = sharding.assign_shards(docs, 3000)
+    assert placed.columns == [*docs.columns, "shard", "depth", "n_bytes"]
+    assert dict(collections.Counter(r.shard for r in placed.collect())) == plain_shards([tuple(r) for r in bits], 3000)
+
+
 def test_shards_keep_their_limit(spark, texts):
     docs = table(spark, [*(f"{i} " * 20 for i in range(500)), *texts]).withColumn("shard", F.lit("own"))
     copies = docs.unionByName(docs.where("doc_id = 1").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(400)))).drop("n"))

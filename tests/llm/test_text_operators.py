@@ -42,7 +42,7 @@ def test_personal_data_matches_plain_patterns(spark):
         return {"email": True, "phone": 9 <= len(digits) <= 15, "ip": kind == "ip" and all(int(p) <= 255 for p in found.split("."))}[kind]
 
     want = [
-        ",".join(f"{k}:{m.start()}:{m.end()}" for k, p in patterns.items() for m in re.finditer(p, t or "") if valid(k, m[0])) for t in texts
+        ",".join(f"{k}:{m.start()}:{m.end()}" for k, p in patterns.items() for m in (re.finditer(p, t or "") if k != "email" or "@" in (t or "") else ()) if valid(k, m[0])) for t in texts
     ]
     got = pii.personal_data(table(spark, texts)).collect()
     assert collections.Counter(r.base_spans for r in got) == collections.Counter(want)
