@@ -79,12 +79,17 @@ def character_grams(text: Column, sizes: Sequence[int] = (3, 4)) -> Column:
 def fit_url_model(labelled: DataFrame, features: int = 1 << 14, max_rows: int = 20_000):
     """Train on columns ``host``, ``path`` and ``verdict``; None unless both verdicts occur.
 
-    At most ``max_rows`` distinct labelled URLs are used, chosen by hash.  The
-    bound keeps training time independent of the table that is scored.
+    At most ``max_rows`` distinct labelled URLs are used, those of the lowest
+    hashes.  The bound keeps training time independent of the table that is
+    scored.  Hashes that are too high for twice as many URLs are left out
+    first, so the task that orders the rest gets few rows from each of many.
     """
-    chosen = (
-        labelled.select("host", "path", "verdict").distinct().orderBy(F.xxhash64("host", "path"), "host", "path", "verdict").limit(max_rows)
-    )
+    order = F.xxhash64("host", "path")
+    urls = labelled.select("host", "path", "verdict")
+    share = 2 * max_rows / max(urls.agg(F.approx_count_distinct(order, 0.02)).first()[0], 1)
+    if share < 1:
+        urls = urls.where(order < int(share * 2**64) - 2**63)
+    chosen = urls.distinct().orderBy(order, "host", "path", "verdict").limit(max_rows)
     data = chosen.select(
         character_grams(F.concat("host", "path")).alias("grams"), (F.col("verdict") == BLOCK).cast("double").alias("label")
     )
