@@ -34,6 +34,8 @@ WINDOW = 3
 RUN = 25
 #: Up to one word less than this can stay at either end of a passage found by its runs alone.
 CHOICE = 9
+#: Bits for the first byte of a window; those above hold the hash that tells rows of one id apart.
+START_BITS = 32
 #: Common windows whose earliest place a task keeps in mind.
 REMEMBERED = 200_000
 
@@ -91,7 +93,7 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 def _row_key(id_column: str) -> Column:
     """Tells rows apart that share an id; rows equal in id and text are one document."""
-    return F.hash(id_column, "text").alias("row")
+    return F.shiftrightunsigned(F.hash(id_column, "text"), 8).alias("row")
 
 
 class _Seen:
@@ -125,7 +127,7 @@ class _Seen:
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``id``, ``row`` (a hash of id and text) and ``spans``: repeated windows but their first occurrence, as ``first byte << 32 | end byte``.
+    """``doc`` (id and a hash of id and text) and ``spans``: repeated windows but their first occurrence, as ``first byte << 32 | end byte``.
 
     First is by id, then by place in the text.  Occurrences inside one block of
     texts are settled there, and those of common windows inside one task, so a
@@ -142,26 +144,29 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
             block = block.take(order)
             doc, key, start, end = text_windows(block.column(1))
             row = block.column(2).to_numpy()[doc]
+            # One number tells where a window stands among texts of the same id; every byte of these rows counts in the shuffle.
+            place = (row.astype(np.int64) << START_BITS) | start
             # np.unique finds the first place of each window; an equal row's same place isn't a repetition.
             _, firsts, which, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
             first = firsts[which]
-            again = (row != row[first]) | (start != start[first])
-            ids, span = block.column(0), (start << 32) | end
-            again[seen.settle(key, firsts, firsts[count > 1], lambda i: (ids[doc[i]].is_valid, ids[doc[i]].as_py(), int(row[i]), int(span[i])))] = True
+            again = place != place[first]
+            ids = block.column(0)
+            again[seen.settle(key, firsts, firsts[count > 1], lambda i: (ids[doc[i]].is_valid, ids[doc[i]].as_py(), int(place[i])))] = True
             sent = again | (first == np.arange(len(key)))
             # Settled repetitions only pass through, so they are spread evenly.
-            key = np.where(again, (row.astype(np.int64) << 32) ^ start, key)[sent]
-            columns = [pa.array(key), block.column(0).take(pa.array(doc[sent])), pa.array(row[sent])]
-            # Start and end share a number: every byte of these rows counts in the shuffle.
-            columns += [pa.array(span[sent]), pa.array(again[sent])]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "row", "span", "again"])
+            key = np.where(again, place, key)[sent]
+            size = ((end - start) << 1) | again
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(place[sent]), pa.array(size[sent]), ids.take(pa.array(doc[sent]))], ["key", "place", "size", "id"])
 
     texts = docs.select(F.col(id_column).alias("id"), "text", _row_key(id_column))
-    windows = texts.mapInArrow(run, f"key long, id {kind}, row int, span long, again boolean")
-    place = F.struct("id", "row", "span")
-    first = F.min(F.when(~F.col("again"), place)).over(Window.partitionBy("key"))
-    later = windows.withColumn("first", first).where(F.col("again") | (place != F.col("first")))
-    return later.groupBy("id", "row").agg(F.collect_set("span").alias("spans"))
+    windows = texts.mapInArrow(run, f"key long, place long, size long, id {kind}")
+    place, again = F.struct("id", "place"), F.col("size") % 2 == 1
+    first = F.min(F.when(~again, place)).over(Window.partitionBy("key"))
+    later = windows.withColumn("first", first).where(again | (place != F.col("first")))
+    start = F.col("place").bitwiseAND((1 << START_BITS) - 1)
+    span = F.shiftleft(start, 32).bitwiseOR(start + F.shiftright("size", 1))
+    doc = F.struct("id", F.shiftright("place", START_BITS).cast("int").alias("row"))
+    return later.select(doc.alias("doc"), span.alias("span")).groupBy("doc").agg(F.collect_set("span").alias("spans"))
 
 
 def _passages(spans: list[int] | None) -> list[tuple[int, int]]:
@@ -188,15 +193,15 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", removed
     """
     spans = repeated_passages(docs, id_column)
     kept = [c for c in docs.columns if c != removed]
-    named = spans.select(F.col("id").alias("join id"), F.col("row").alias("join hash"), F.col("spans").alias("join spans"))
-    same = F.col(f"`{id_column}`").eqNullSafe(F.col("join id")) & (F.col("join row") == F.col("join hash"))
-    joined = docs.select(*[F.col(f"`{c}`") for c in kept], _row_key(id_column).alias("join row")).join(named, same, "left")
+    # As parts of a struct, null ids equal each other.
+    doc = F.struct(F.col(f"`{id_column}`").alias("id"), _row_key(id_column)).alias("join doc")
+    joined = docs.select(*[F.col(f"`{c}`") for c in kept], doc).join(spans.select(F.col("doc").alias("join doc"), F.col("spans").alias("join spans")), "join doc", "left")
 
     def cut(texts: pa.Array, found: pa.Array) -> list[pa.Array]:
         passages = [_passages(s) for s in found.to_pylist()]
         return [pa.array(without_spans(texts.to_pylist(), passages), pa.string()), pa.array([sum(b - a for a, b in p) for p in passages], pa.int64())]
 
-    clean = with_computed(joined.drop("join row", "join id", "join hash"), {"text": "string", removed: "long"}, cut, ("text", "join spans"))
+    clean = with_computed(joined.drop("join doc"), {"text": "string", removed: "long"}, cut, ("text", "join spans"))
     if "n_chars" in kept:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         clean = clean.withColumn("n_chars", F.when(F.col(removed) > 0, length).otherwise(F.col("n_chars")))
