@@ -113,7 +113,10 @@ def write_shards(docs: DataFrame, out: str, limit: int = SHARD_BYTES, id_column:
     """Write each shard as one Parquet file in its folder ``shard=b<prefix>`` under ``out``."""
     placed = assign_shards(docs, limit, id_column).drop("depth", "n_bytes")
     # The letter keeps prefixes from being read back as numbers.
-    placed.withColumn("shard", F.concat(F.lit("b"), "shard")).repartition("shard").write.partitionBy("shard").parquet(out)
+    named = placed.withColumn("shard", F.concat(F.lit("b"), "shard"))
+    # Twice as many tasks as full shards, so that few tasks write more than one.
+    size = docs.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+    named.repartition(2 * (size // limit + 1), "shard").write.partitionBy("shard").parquet(out)
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
