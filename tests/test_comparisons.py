@@ -3,8 +3,8 @@
 import datetime as dt
 
 from listpanel.functions.text import stated_number
-from listpanel.plans import comparisons as C
-from tests.conftest import assert_same_rows
+from listpanel.plans import attribution, comparisons as C, panel as panels, registry
+from tests.conftest import assert_same_rows, tables_dir
 
 D = dt.date
 OCT, JUN = D(2025, 10, 1), D(2026, 6, 1)
@@ -47,6 +47,28 @@ def test_registered_patients_against_residents(spark):
     assert_same_rows(rows(C.over_registration(catchment, people)), want)
 
 
+def test_profile_brings_the_other_jobs_together(spark):
+    path = tables_dir("sf0.001")
+    profile = {r.GP_Practice_Code: r for r in C.practice_profile(spark, path).collect()}
+    panel = panels.enriched_panel(spark, path).collect()
+    assert set(profile) == {r.GP_Practice_Code for r in panel}
+    sizes = {(r.GP_Practice_Code, r.Period): r.Total_Size for r in panel}
+    owners = {r.odsCode: r.ownershipType for r in registry.registry_best_record(spark, path).collect()}
+    ranked = attribution.practice_deprivation_quintiles(spark, path).collect()
+    latest = max(r.YEAR for r in ranked)
+    scores = {r.PRACTICE_CODE: (r.IMD_SCORE, r.IMD_QUINTILE) for r in ranked if r.YEAR == latest}
+    for r in panel:
+        p = profile[r.GP_Practice_Code]
+        start, end = sizes.get((r.GP_Practice_Code, OCT)), sizes.get((r.GP_Practice_Code, JUN))
+        assert (p.start_value, p.end_value) == (start, end)
+        assert p.number_change == (None if start is None or end is None else end - start)
+        assert (p.Size_Band is None) == (start is None)
+        assert all(p[c] == r[c] for c in [*panels.PAYMENT_ATTRIBUTES, "Region", "ICB_Name"])
+        assert p.ownershipType == owners.get(r.GP_Practice_Code)
+        score, quintile = scores.get(r.GP_Practice_Code, (None, None))
+        assert p.IMD_QUINTILE == quintile and (p.IMD_SCORE == score or abs(p.IMD_SCORE - score) < 1e-9)
+
+
 def test_printed_figures(spark):
     cases = {"-1,234.5": -1234.5, "22,856,501.03": 22856501.03, "7": 7.0, "": None, "n/a": None, "1e999": None, "-": None, "0.5": 0.5, "NaN": None}
     df = spark.createDataFrame([(t,) for t in cases], "t string")
