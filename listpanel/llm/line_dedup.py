@@ -34,8 +34,8 @@ WINDOW = 3
 RUN = 25
 #: Up to one word less than this can stay at either end of a passage found by its runs alone.
 CHOICE = 9
-#: Bits for the first byte of a window; those above hold the hash that tells rows of one id apart.
-START_BITS = 32
+#: Bits for the mark of a window; those above hold the hash that tells rows of one id apart.
+MARK_BITS = 33
 #: Common windows whose earliest place a task keeps in mind.
 REMEMBERED = 200_000
 
@@ -65,30 +65,47 @@ def lowest_of_each(hashes: np.ndarray, doc: np.ndarray, size: int) -> np.ndarray
     return np.flatnonzero(taken)
 
 
-def _places(parts: Words, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, first byte and end byte of ``size`` parts from each of ``at``, with the white space after them."""
-    doc = parts.doc[at]
-    begin, text_end = parts.offsets[doc], parts.offsets[doc + 1]
-    after = np.append(parts.start, parts.offsets[-1])[np.minimum(at + size, len(parts.start))]
-    return doc, parts.start[at] - begin, np.minimum(after, text_end) - begin
+def _marks(parts: Words, at: np.ndarray, of_words: bool) -> np.ndarray:
+    """First byte and kind of the windows at ``at``, in one number; the text tells where they end."""
+    return (parts.start[at] - parts.offsets[parts.doc[at]]) << 1 | of_words
 
 
-def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Document, hash, first byte and end byte of every window of lines and every chosen run of words.
+def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, hash and mark of every window of lines and every chosen run of words.
 
     A text of fewer lines is one window, so a copy of it is found whole.
     """
     words = words_of(texts, NOT_SPACE)
     if not len(words.hash):
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 3
     lines = lines_of(words)
     line_keys, line_at = window_hashes(lines, WINDOW)
     run_keys, run_at = window_hashes(words, RUN)
     chosen = lowest_of_each(run_keys, words.doc[run_at], CHOICE)
     keys = np.concatenate([line_keys, run_keys[chosen]]).view(np.int64)
-    found = zip(_places(lines, line_at, WINDOW), _places(words, run_at[chosen], RUN))
-    doc, start, end = (np.concatenate(pair) for pair in found)
-    return doc, keys, start, end
+    marks = np.concatenate([_marks(lines, line_at, False), _marks(words, run_at[chosen], True)])
+    return np.concatenate([lines.doc[line_at], words.doc[run_at[chosen]]]), keys, marks
+
+
+def marked_passages(texts: pa.Array, doc: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first byte and end byte of what the marked windows cover, merged where they meet.
+
+    A window takes the white space after it along.
+    """
+    words = words_of(texts, NOT_SPACE)
+    start = words.offsets[doc] + (marks >> 1)
+    end = np.zeros_like(start)
+    for parts, size, kind in ((lines_of(words), WINDOW, 0), (words, RUN, 1)):
+        mine = marks & 1 == kind
+        after = np.searchsorted(parts.start, start[mine]) + size
+        end[mine] = np.append(parts.start, words.offsets[-1])[np.minimum(after, len(parts.start))]
+    order = np.argsort(start)
+    doc, start, end = doc[order], start[order], np.minimum(end, words.offsets[doc + 1])[order]
+    reached = np.maximum.accumulate(end)
+    first = np.flatnonzero(np.append(True, (start[1:] > reached[:-1]) | (doc[1:] != doc[:-1])))
+    last = np.append(first[1:], len(start)) - 1
+    begin = words.offsets[doc[first]]
+    return doc[first], start[first] - begin, reached[last] - begin
 
 
 def _row_key(id_column: str) -> Column:
@@ -127,7 +144,7 @@ class _Seen:
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``doc`` (id and a hash of id and text) and ``spans``: repeated windows but their first occurrence, as ``first byte << 32 | end byte``.
+    """``doc`` (id and a hash of id and text) and ``marks``: repeated windows but their first occurrence.
 
     First is by id, then by place in the text.  Occurrences inside one block of
     texts are settled there, and those of common windows inside one task, so a
@@ -142,10 +159,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         for block in blocks(batches, "text", block_bytes):
             order = pc.sort_indices(block, sort_keys=[("id", "ascending"), ("row", "ascending")], null_placement="at_start")
             block = block.take(order)
-            doc, key, start, end = text_windows(block.column(1))
+            doc, key, mark = text_windows(block.column(1))
             row = block.column(2).to_numpy()[doc]
             # One number tells where a window stands among texts of the same id; every byte of these rows counts in the shuffle.
-            place = (row.astype(np.int64) << START_BITS) | start
+            place = (row.astype(np.int64) << MARK_BITS) | mark
             # np.unique finds the first place of each window; an equal row's same place isn't a repetition.
             _, firsts, which, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
             first = firsts[which]
@@ -153,31 +170,30 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
             ids = block.column(0)
             again[seen.settle(key, firsts, firsts[count > 1], lambda i: (ids[doc[i]].is_valid, ids[doc[i]].as_py(), int(place[i])))] = True
             sent = again | (first == np.arange(len(key)))
-            # Settled repetitions only pass through, so they are spread evenly.
+            # Settled repetitions only pass through: their place as the key spreads them evenly and tells them from others.
             key = np.where(again, place, key)[sent]
-            size = ((end - start) << 1) | again
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(place[sent]), pa.array(size[sent]), ids.take(pa.array(doc[sent]))], ["key", "place", "size", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(place[sent]), ids.take(pa.array(doc[sent]))], ["key", "place", "id"])
 
     texts = docs.select(F.col(id_column).alias("id"), "text", _row_key(id_column))
-    windows = texts.mapInArrow(run, f"key long, place long, size long, id {kind}")
-    place, again = F.struct("id", "place"), F.col("size") % 2 == 1
+    windows = texts.mapInArrow(run, f"key long, place long, id {kind}")
+    place, again = F.struct("id", "place"), F.col("key") == F.col("place")
     first = F.min(F.when(~again, place)).over(Window.partitionBy("key"))
     later = windows.withColumn("first", first).where(again | (place != F.col("first")))
-    start = F.col("place").bitwiseAND((1 << START_BITS) - 1)
-    span = F.shiftleft(start, 32).bitwiseOR(start + F.shiftright("size", 1))
-    doc = F.struct("id", F.shiftright("place", START_BITS).cast("int").alias("row"))
-    return later.select(doc.alias("doc"), span.alias("span")).groupBy("doc").agg(F.collect_set("span").alias("spans"))
+    doc = F.struct("id", F.shiftright("place", MARK_BITS).cast("int").alias("row"))
+    mark = F.col("place").bitwiseAND((1 << MARK_BITS) - 1)
+    return later.select(doc.alias("doc"), mark.alias("mark")).groupBy("doc").agg(F.collect_set("mark").alias("marks"))
 
 
-def _passages(spans: list[int] | None) -> list[tuple[int, int]]:
-    """Ranges merged where they meet."""
-    out: list[list[int]] = []
-    for a, b in sorted((s >> 32, s & 0xFFFFFFFF) for s in spans or ()):
-        if out and a <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], b)
-        else:
-            out.append([a, b])
-    return [(a, b) for a, b in out]
+def _cut(texts: pa.Array, marks: pa.Array) -> list[pa.Array]:
+    """Texts without the passages that their marked windows cover, and the bytes cut."""
+    marked = np.flatnonzero(marks.is_valid().to_numpy(zero_copy_only=False))
+    spans: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
+    if len(marked):
+        counts = pc.list_value_length(marks).fill_null(0).to_numpy()[marked]
+        found = marked_passages(texts.take(pa.array(marked)), np.repeat(np.arange(len(marked)), counts), marks.flatten().to_numpy())
+        for doc, start, end in zip(*(x.tolist() for x in found)):
+            spans[marked[doc]].append((start, end))
+    return [pa.array(without_spans(texts.to_pylist(), spans), pa.string()), pa.array([sum(b - a for a, b in s) for s in spans], pa.int64())]
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", removed: str = "removed_bytes") -> DataFrame:
@@ -191,17 +207,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", removed
     text of a later exact copy becomes empty.  Null and empty texts stay as
     they are.  Rows equal in id and text are one document and keep the same.
     """
-    spans = repeated_passages(docs, id_column)
+    repeated = repeated_passages(docs, id_column)
     kept = [c for c in docs.columns if c != removed]
     # As parts of a struct, null ids equal each other.
     doc = F.struct(F.col(f"`{id_column}`").alias("id"), _row_key(id_column)).alias("join doc")
-    joined = docs.select(*[F.col(f"`{c}`") for c in kept], doc).join(spans.select(F.col("doc").alias("join doc"), F.col("spans").alias("join spans")), "join doc", "left")
-
-    def cut(texts: pa.Array, found: pa.Array) -> list[pa.Array]:
-        passages = [_passages(s) for s in found.to_pylist()]
-        return [pa.array(without_spans(texts.to_pylist(), passages), pa.string()), pa.array([sum(b - a for a, b in p) for p in passages], pa.int64())]
-
-    clean = with_computed(joined.drop("join doc"), {"text": "string", removed: "long"}, cut, ("text", "join spans"))
+    joined = docs.select(*[F.col(f"`{c}`") for c in kept], doc).join(repeated.select(F.col("doc").alias("join doc"), F.col("marks").alias("join marks")), "join doc", "left")
+    clean = with_computed(joined.drop("join doc"), {"text": "string", removed: "long"}, _cut, ("text", "join marks"))
     if "n_chars" in kept:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         clean = clean.withColumn("n_chars", F.when(F.col(removed) > 0, length).otherwise(F.col("n_chars")))
