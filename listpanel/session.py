@@ -7,11 +7,18 @@ job outputs that need a home without an explicit path go beneath it too.
 
 from __future__ import annotations
 
+import math
 import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows that a task should hold at a time.
+TASK_ROWS = 1_000_000
+# Up to this many partitions (spark.shuffle.sort.bypassMergeThreshold) a shuffle
+# writes rows straight to their partition's file; beyond, it gathers them in memory.
+MOST_PARTITIONS = 200
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when none is configured.
@@ -43,3 +50,17 @@ def pin(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def enough_partitions(rows: int, session_partitions: int) -> list[int]:
+    """Leading arguments for ``repartition``: a number if ``rows`` need more partitions than the session's, else none.
+
+    Small tables thus keep the session's number, which the runtime planner may reduce.
+    """
+    needed = min(MOST_PARTITIONS, math.ceil(rows / TASK_ROWS))
+    return [needed] if needed > session_partitions else []
+
+
+def partitions_for(df: DataFrame) -> list[int]:
+    """``enough_partitions`` for a table in files, whose rows are counted from the files' footers."""
+    return enough_partitions(df.count(), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listpanel.session import partitions_for
 from listpanel.sources.schemas import PATIENT_LIST
 from listpanel.sources.sinks import read_deliveries, write_delivery
 from listpanel.sources.tables import conform
@@ -60,5 +61,10 @@ def merge_delivery_stream(spark: SparkSession, source_dir: str, target: str, che
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The merged table: one row per key.  A filter on the snapshot date skips the partitions of other dates."""
-    return current_rows(read_deliveries(spark, target))
+    """The merged table: one row per key.  A filter on the snapshot date skips the partitions of other dates.
+
+    Most keys are in one delivery only, so rows are dealt out by key before they
+    are compared, over as many tasks as their number needs.
+    """
+    deliveries = read_deliveries(spark, target)
+    return current_rows(deliveries.repartition(*partitions_for(deliveries), *KEY))

@@ -125,6 +125,16 @@ def test_upsert_batches_in_any_split_and_reapplied(spark, tmp_path):
     assert_same_rows([tuple(r) for r in read_current(spark, other).collect()], expected)
 
 
+def test_merged_table_is_read_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("listpanel.session.TASK_ROWS", 2)
+    rows = [(f"A{i}", D(2025, 10, 1), "5", "Male", i, T(2025, 10, 5)) for i in range(40)]
+    target = str(tmp_path / "target")
+    merge_delivery(spark.createDataFrame(rows, PATIENT_LIST), target, "all")
+    current = read_current(spark, target)
+    assert current.rdd.getNumPartitions() == 20
+    assert_same_rows([tuple(r) for r in current.collect()], rows)
+
+
 def test_csv_round_trip_repairs_names_and_reads_missing(spark, tmp_path):
     path = tmp_path / "lookup"
     path.mkdir()
