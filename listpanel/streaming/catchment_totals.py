@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from listpanel.operators.best import best_per_key
 from listpanel.sources.schemas import PRACTICE_CATCHMENT
+from listpanel.streaming.state import start_with_small_state
 
 KEY = ["GP_Practice_Code", "Effective_Snapshot_Date"]
 # Files read per micro-batch: a backlog is worked through in bounded batches,
@@ -56,15 +57,14 @@ def run_totals_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    query = (
+    changes = (
         running_totals(stream)
         .writeStream.outputMode("update")
         .foreachBatch(_write_changes(sink_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    start_with_small_state(spark, changes).awaitTermination()
 
 
 def current_totals(spark: SparkSession, sink_dir: str) -> DataFrame:

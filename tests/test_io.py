@@ -1,6 +1,7 @@
 """Sources and sinks: round trips, reruns and restarts on small rows built here."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,6 +168,22 @@ def test_stream_totals_resume_without_double_counting(spark, tmp_path):
     assert_same_rows([tuple(r) for r in current_totals(spark, one_sink).collect()], want)
 
 
+def _state_partitions(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(os.path.join(checkpoint, "state", "0")))
+
+
+def test_totals_state_keeps_few_partitions_in_a_session_with_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("listpanel.streaming.state.STATE_PARTITIONS", 2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = [(f"P{i}", "E1", "Male", D(2025, 10, 1), i, T(2025, 10, 5)) for i in range(9)]
+    source, sink, ckpt = (str(tmp_path / n) for n in ("src", "sink", "ckpt"))
+    spark.createDataFrame(rows, PRACTICE_CATCHMENT).write.parquet(source)
+    run_totals_stream(spark, source, sink, ckpt)
+    assert _state_partitions(ckpt) == 2 < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert_same_rows([tuple(r) for r in current_totals(spark, sink).collect()], [(p, d, n, 1, t) for p, _, _, d, n, t in rows])
+
+
 def test_delivery_pairs_wait_for_the_late_side(spark, tmp_path):
     october, november = D(2025, 10, 1), D(2025, 11, 1)
     lists, areas, sink, ckpt = (str(tmp_path / n) for n in ("lists", "areas", "sink", "ckpt"))
