@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from listpanel.sources.schemas import PATIENT_LIST, PRACTICE_CATCHMENT
 from listpanel.sources.sinks import read_deliveries, write_delivery
+from listpanel.streaming.state import start_with_small_state
 
 KEY = ["GP_Practice_Code", "Effective_Snapshot_Date"]
 SIDES = ["list_arrived", "catchment_arrived"]
@@ -37,15 +38,14 @@ def run_pairs_stream(spark: SparkSession, lists_dir: str, catchments_dir: str, s
         return files.select(*KEY, *loads)
 
     both = arrivals(lists_dir, PATIENT_LIST, SIDES[0]).unionByName(arrivals(catchments_dir, PRACTICE_CATCHMENT, SIDES[1]))
-    query = (
+    changes = (
         first_arrivals(both)
         .writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: write_delivery(batch, sink_dir, f"batch {batch_id}", []))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    start_with_small_state(spark, changes).awaitTermination()
 
 
 def complete_pairs(spark: SparkSession, sink_dir: str) -> DataFrame:

@@ -184,6 +184,17 @@ def test_totals_state_keeps_few_partitions_in_a_session_with_many(spark, tmp_pat
     assert_same_rows([tuple(r) for r in current_totals(spark, sink).collect()], [(p, d, n, 1, t) for p, _, _, d, n, t in rows])
 
 
+def test_pairs_state_keeps_few_partitions_in_a_session_with_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("listpanel.streaming.state.STATE_PARTITIONS", 2)
+    day, load = D(2025, 10, 1), T(2025, 10, 5)
+    lists, areas, sink, ckpt = (str(tmp_path / n) for n in ("lists", "areas", "sink", "ckpt"))
+    spark.createDataFrame([(f"P{i}", day, "5", "Male", 1, load) for i in range(9)], PATIENT_LIST).write.parquet(lists)
+    spark.createDataFrame([(f"P{i}", "E1", "Male", day, 1, load) for i in range(9)], PRACTICE_CATCHMENT).write.parquet(areas)
+    run_pairs_stream(spark, lists, areas, sink, ckpt)
+    assert _state_partitions(ckpt) == 2
+    assert_same_rows([tuple(r) for r in complete_pairs(spark, sink).collect()], [(f"P{i}", day, load, load, load) for i in range(9)])
+
+
 def test_delivery_pairs_wait_for_the_late_side(spark, tmp_path):
     october, november = D(2025, 10, 1), D(2025, 11, 1)
     lists, areas, sink, ckpt = (str(tmp_path / n) for n in ("lists", "areas", "sink", "ckpt"))
