op4_personal_data: lower-case texts through bytes

Symptom: finding personal data took 144 CPU seconds per GB of text, nearly all of them in Python.
Evidence: a profile spent 80 % of its time in str.translate, which looks up every character of texts that are not plain ASCII; the search for anchors itself took little.
Fix: lower A to Z on the text's UTF-8 bytes, which leaves all other characters and all positions as they are.
Effect: at 0.6 GB of input CPU 241 -> 167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1400 -> 575 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 130 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -73,11 +73,8 @@ def _anchors() -> ahocorasick.Automaton:
 
 
 def _ascii_lower(text: str) -> str:
-    # str.lower can change the length of a text, which would shift positions.
-    return text.lower() if text.isascii() else text.translate(_LOWER)
-
-
-_LOWER = {c: c + 32 for c in range(65, 91)}
+    # str.lower can change the length of a text, which would shift positions; on bytes it changes A to Z alone.
+    return text.lower() if text.isascii() else text.encode(errors="surrogatepass").lower().decode(errors="surrogatepass")
 
 
 def passes_luhn(digits: str) -> bool:

@@ -26,6 +26,18 @@ def table(spark, texts):
     return spark.createDataFrame([(i if i % 17 else None, t, "own") for i, t in enumerate(texts)], SCHEMA)
 
 
+def test_capital_cues_are_found_at_their_place_in_any_script():
+    # The secrets are made up for this test.  Some letters change their length in lower case, and a lone surrogate is no text.
+    for before in ("", "é ", "İẞΣ ", "\U0001f600 ", "\ud83d ", "\x00 "):
+        text = before + "PassWord=Abcdef12 É"
+        at = len(before) + len("password=")
+        assert pii.find_spans(text)["secret"] == [(at, at + 8)]
+    # Only A to Z have a lower case here: the Kelvin sign is no k.
+    assert not any(pii.find_spans("TO\u212aEN=Abcdef12").values())
+    every = "".join(map(chr, range(0x110000)))
+    assert pii._ascii_lower(every) == every.translate({c: c + 32 for c in range(65, 91)})
+
+
 def test_personal_data_matches_plain_patterns(spark):
     texts = random_texts(1, ["a", "B", "@", ".", "b.c", "+", "1", "23", "45.6", " ", "-", "(", ")", "é", "4111 1111 1111 1111"])
     patterns = {
